@@ -20,7 +20,7 @@ and filtered by the threshold of their cuboid size.
 
 from __future__ import annotations
 
-from typing import Iterable, Mapping, Sequence
+from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,10 +112,10 @@ def cube_cells(sets: DataFrame, spec: CubeSpec) -> DataFrame:
     return bias_cells(sets, spec.cuboids(), spec.populations, spec.thresholds)
 
 
-def eligible(cuboid: Cuboid, bias: str = "gender") -> Column:
+def eligible(cuboid: Cuboid, bias: str = "gender", presence: Callable[[int], Column] = has_values) -> Column:
     cond = F.col(bias).isNotNull()
     for d in cuboid:
-        cond = cond & has_values(d)
+        cond = cond & presence(d)
     return cond
 
 
@@ -125,13 +125,16 @@ def coverage(
     populations: Iterable[int] = (1, 2),
     fill_id: int | None = None,
     bias: str = "gender",
+    presence: Callable[[int], Column] = has_values,
 ) -> DataFrame:
     """Per (population, cuboid): eligible people and the sum of their link counts.
 
     A person is eligible for a cuboid when its bias is known and it has a value
     in every dimension of the cuboid.  Thresholds do not apply and the bias is
     not split.  All cuboids and populations are computed by one aggregate over
-    the person rows (a map-side partial aggregate and a tiny final one).  With
+    the person rows (a map-side partial aggregate and a tiny final one).
+    ``presence`` tests whether a person has a value of a dimension: on value
+    sets (the default) or on the flags of ``dimension_flags``.  With
     ``fill_id`` given, the result has a row per cuboid even for an empty fill.
     """
     cuboids = [tuple(sorted(c)) for c in cuboids]
@@ -139,7 +142,7 @@ def coverage(
     aggs = []
     for i, c in enumerate(cuboids):
         for p in populations:
-            cond = eligible(c, bias) & POPULATIONS[p].predicate()
+            cond = eligible(c, bias, presence) & POPULATIONS[p].predicate()
             aggs.append(F.count_if(cond).alias(f"_n_{i}_{p}"))
             aggs.append(F.sum(F.when(cond, F.col("sitelink_count"))).alias(f"_s_{i}_{p}"))
     if fill_id is None:

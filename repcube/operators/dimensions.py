@@ -38,21 +38,12 @@ def bridge_pairs(kb: KnowledgeBase, property_id: int, fill_ids: Iterable[int]) -
     return rows.select("fill_id", "human_id", F.col(dim.value_column).alias("value"))
 
 
-def dimension_sets(
+def _stacked(
     kb: KnowledgeBase,
-    fill_ids: Iterable[int],
-    dimensions: Iterable[int],
-    bridges: Mapping[int, DataFrame] | None = None,
+    fill_ids: Iterable[int] | None,
+    bridge_dims: list[int],
+    bridges: Mapping[int, DataFrame] | None,
 ) -> DataFrame:
-    """One row per person of the fills with its merged columns and value sets.
-
-    ``bridges`` may replace the stored pairs of a dimension (for example the
-    occupations after a roll-up); each replacement has columns
-    ``fill_id, human_id, value``.  Bridge rows of people absent from the person
-    table of the same fill are ignored.
-    """
-    fill_ids = list(fill_ids)
-    bridge_dims = sorted(d for d in set(dimensions) if DIMENSIONS[d].kind == "bridge")
     stacked = kb.of_fills("humans", fill_ids).select(
         "fill_id", "qid", *PERSON_COLUMNS, F.lit(True).alias("_person")
     )
@@ -64,12 +55,60 @@ def dimension_sets(
             pairs.select("fill_id", F.col("human_id").alias("qid"), F.col("value").alias(f"_v{d}")),
             allowMissingColumns=True,
         )
+    return stacked
+
+
+def dimension_sets(
+    kb: KnowledgeBase,
+    fill_ids: Iterable[int] | None,
+    dimensions: Iterable[int],
+    bridges: Mapping[int, DataFrame] | None = None,
+) -> DataFrame:
+    """One row per person of the fills with its merged columns and value sets.
+
+    ``bridges`` may replace the stored pairs of a dimension (for example the
+    occupations after a roll-up); each replacement has columns
+    ``fill_id, human_id, value``.  Bridge rows of people absent from the person
+    table of the same fill are ignored.
+    """
+    fill_ids = None if fill_ids is None else list(fill_ids)
+    bridge_dims = sorted(d for d in set(dimensions) if DIMENSIONS[d].kind == "bridge")
+    stacked = _stacked(kb, fill_ids, bridge_dims, bridges)
     aggs = [F.max(c).alias(c) for c in PERSON_COLUMNS]
     aggs += [F.collect_set(f"_v{d}").alias(DIMENSIONS[d].column) for d in bridge_dims]
     aggs.append(F.max("_person").alias("_person"))
     return stacked.groupBy("fill_id", "qid").agg(*aggs).where(F.col("_person")).drop("_person")
 
 
+def dimension_flags(
+    kb: KnowledgeBase,
+    fill_ids: Iterable[int] | None,
+    dimensions: Iterable[int],
+    bridges: Mapping[int, DataFrame] | None = None,
+) -> DataFrame:
+    """Like ``dimension_sets`` but keeps only whether each bridge set is non-empty.
+
+    Coverage needs no values, so this uses a plain (code-generated) hash
+    aggregate instead of collecting sets; bridge columns become booleans named
+    ``has_<set column>``.
+    """
+    fill_ids = None if fill_ids is None else list(fill_ids)
+    bridge_dims = sorted(d for d in set(dimensions) if DIMENSIONS[d].kind == "bridge")
+    stacked = _stacked(kb, fill_ids, bridge_dims, bridges)
+    aggs = [F.max(c).alias(c) for c in PERSON_COLUMNS]
+    aggs += [(F.count(f"_v{d}") > 0).alias(f"has_{DIMENSIONS[d].column}") for d in bridge_dims]
+    aggs.append(F.max("_person").alias("_person"))
+    return stacked.groupBy("fill_id", "qid").agg(*aggs).where(F.col("_person")).drop("_person")
+
+
+def has_flag(property_id: int) -> Column:
+    """Presence test on the rows of ``dimension_flags``."""
+    dim = DIMENSIONS[property_id]
+    if dim.kind == "bridge":
+        return F.col(f"has_{dim.column}")
+    return F.col(dim.column).isNotNull()
+
+
 def value_set(property_id: int) -> Column:
     """The person's values of one dimension as ``array<string>`` (empty when none)."""
     dim = DIMENSIONS[property_id]

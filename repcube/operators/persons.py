@@ -29,15 +29,11 @@ def persons(kb: KnowledgeBase, fill_ids: Iterable[int]) -> DataFrame:
 
 
 def in_population(persons_df: DataFrame, population_ids: Iterable[int]) -> DataFrame:
-    """One row per (population, person) for the named populations."""
-    parts = [
-        persons_df.where(POPULATIONS[p].predicate()).select(F.lit(p).cast("int").alias("population_id"), "qid")
-        for p in population_ids
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """One row per (population, person) for the named populations, in one pass."""
+    member_of = F.array_compact(
+        F.array(*[F.when(POPULATIONS[p].predicate(), F.lit(p).cast("int")) for p in population_ids])
+    )
+    return persons_df.select(F.explode(member_of).alias("population_id"), "qid")
 
 
 def with_known(persons_df: DataFrame, columns: Iterable[str]) -> DataFrame:

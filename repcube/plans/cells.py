@@ -25,7 +25,7 @@ from ..model import (
 )
 from ..operators.catalog import resolve_latest
 from ..operators.cube import bias_cells, coverage
-from ..operators.dimensions import dimension_sets
+from ..operators.dimensions import dimension_flags, dimension_sets, has_flag
 from ..sources.tables import KnowledgeBase
 
 
@@ -120,10 +120,12 @@ def snapshot_metrics_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_coverage(spark: SparkSession, root: str, cuboids: Sequence[Cuboid]) -> DataFrame:
+    """Coverage of the cuboids for the newest active fill, from presence flags only."""
     kb = KnowledgeBase(spark, root)
     dims = sorted({d for c in cuboids for d in c})
-    fill_id, sets = latest_sets(kb, dims)
-    return coverage(sets, cuboids, (1, 2), fill_id=fill_id)
+    fill = resolve_latest(kb.table("fills"))
+    flags = dimension_flags(kb, [fill.fill_id], dims)
+    return coverage(flags, cuboids, (1, 2), fill_id=fill.fill_id, presence=has_flag)
 
 
 def coverage_project_citizenship(spark: SparkSession, root: str) -> DataFrame:

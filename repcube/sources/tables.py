@@ -25,8 +25,10 @@ class KnowledgeBase:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def of_fills(self, name: str, fill_ids: Iterable[int]) -> DataFrame:
-        """Rows of ``name`` belonging to the given fills (a pushed-down filter)."""
+    def of_fills(self, name: str, fill_ids: Iterable[int] | None) -> DataFrame:
+        """Rows of ``name`` belonging to the given fills (a pushed-down filter); ``None`` means all."""
+        if fill_ids is None:
+            return self.table(name)
         return self.table(name).where(fill_filter(fill_ids))
 
 
