@@ -139,3 +139,14 @@ def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of every cuboid and population of the shipped configuration."""
     return latest_coverage(spark, root, SHIPPED.cuboids())
 
+
+
+def fills_cube(kb: KnowledgeBase, spec: CubeSpec, fill_ids: Sequence[int] | None = None) -> DataFrame:
+    """Cells of ``spec`` for several fills in one job (all fills with person rows when ``None``).
+
+    People are keyed by ``(fill_id, qid)``, so every fill is counted on its own
+    while sharing one scan, one shuffle and one aggregate.
+    """
+    dims = sorted({d for c in spec.cuboids() for d in c})
+    sets = dimension_sets(kb, fill_ids, dims)
+    return bias_cells(sets, spec.cuboids(), spec.populations, spec.thresholds)
