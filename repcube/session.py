@@ -38,3 +38,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return found
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new, uniquely named folder under the shared checkpoint folder for one run's tables."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
