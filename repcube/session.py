@@ -25,13 +25,19 @@ def local_session(cores: int = 8, app: str = "repcube", shuffle_partitions: int
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``);
-    jobs that cut lineage or keep state need it, and refuse to run without it.
+    It comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+    Jobs that cut lineage or keep state need it: on a cluster they refuse to
+    run without it; a single-machine session (``local`` master) without one
+    gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not found and sc.master.startswith("local"):
+            import tempfile
+
+            found = tempfile.mkdtemp(prefix="repcube-checkpoints-")
         if found:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
