@@ -114,11 +114,13 @@ def run_metrics(
     fill_id: int,
     spec: CubeSpec = SHIPPED,
     only: Sequence[Cuboid] | None = None,
+    projects: DataFrame | None = None,
 ) -> RunResult:
     """Compute, write and register the cuboids of ``spec`` that the fill still lacks.
 
     ``only`` limits the run to some cuboids (a run that is cut short does the
-    same, by stopping between or during writes).
+    same, by stopping between or during writes).  ``projects`` is the project
+    directory used to store project codes as ids (default: ``kb``'s).
     """
     cuboids = [tuple(sorted(c)) for c in (only if only is not None else spec.cuboids())]
     done = completed(store, fill_id)
@@ -133,7 +135,8 @@ def run_metrics(
         )
         store.replace_partitions(cov, COVERAGE, ["fill_id", "cuboid_id"])
         sets.unpersist()
-        collisions = grow_dictionaries(store, fill_id, todo, kb.table("projects"))
+        directory = projects if projects is not None else kb.table("projects")
+        collisions = grow_dictionaries(store, fill_id, todo, directory)
         marks = store.spark.createDataFrame(
             [(fill_id, list(c)) for c in todo], "fill_id int, properties array<int>"
         )
