@@ -11,7 +11,7 @@ first_labels AS (
     ) WHERE rn = 1
 ),
 project_labels AS (
-    SELECT src AS code, arg_min(label, id) AS label
+    SELECT src AS code, arg_min_null(label, id) AS label
     FROM label_misc WHERE type = 'project' AND lang = 'en' GROUP BY src
 )
 SELECT DISTINCT 'citizenship' AS map, CAST(c.country AS VARCHAR) AS code, f.label

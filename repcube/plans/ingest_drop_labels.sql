@@ -43,7 +43,7 @@ label_good AS (
     SELECT * FROM label_typed WHERE trim(clean) <> '' AND shaped AND qid IS NOT NULL
 ),
 firsts AS (
-    SELECT qid, arg_min(label, line_no) AS label FROM label_good GROUP BY qid
+    SELECT qid, arg_min_null(label, line_no) AS label FROM label_good GROUP BY qid
 )
 SELECT f.qid, 'en' AS lang, f.label FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM entity_labels e WHERE e.qid = f.qid AND e.lang = 'en')
