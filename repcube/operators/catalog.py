@@ -39,11 +39,20 @@ def latest_active(fills: DataFrame) -> DataFrame:
 
 
 def resolve_latest(fills: DataFrame) -> Fill:
-    """The newest active fill; no active fill, or a tie on the newest date, raises."""
-    rows = latest_active(fills).limit(2).collect()
+    """The newest active fill; no active fill, or a tie on the newest date, raises.
+
+    Reads the two newest active rows (a top-2 over the catalog, no shuffle).
+    """
+    rows = (
+        fills.where(fill_status("detail") == ACTIVE)
+        .select("fill_id", "fill_date")
+        .orderBy(F.desc("fill_date"), "fill_id")
+        .limit(2)
+        .collect()
+    )
     if not rows:
         raise CatalogError("no active fill in the catalog")
-    if len(rows) > 1:
+    if len(rows) > 1 and rows[1].fill_date == rows[0].fill_date:
         raise CatalogError(f"two active fills share the newest date {rows[0].fill_date}")
     return Fill(int(rows[0].fill_id), rows[0].fill_date)
 

@@ -28,9 +28,17 @@ def first_labels(entity_labels: DataFrame) -> DataFrame:
     )
 
 
-def labels_in(entity_labels: DataFrame, lang: str) -> DataFrame:
-    """First labels in one language (exact match), as ``(qid, label)``."""
-    return first_labels(entity_labels.where(F.col("lang") == F.lit(lang))).select("qid", "label")
+def labels_in(entity_labels: DataFrame, lang: str, ids: DataFrame | None = None) -> DataFrame:
+    """First labels in one language (exact match), as ``(qid, label)``.
+
+    With ``ids`` (a one-column frame of item ids), only those items' rows are
+    ranked: the semi join runs before the keyed aggregate, so a few hundred
+    wanted ids never cost a shuffle of every person's labels.
+    """
+    rows = entity_labels.where(F.col("lang") == F.lit(lang))
+    if ids is not None:
+        rows = rows.join(ids.select(F.col(ids.columns[0]).cast("bigint").alias("qid")).distinct(), "qid", "left_semi")
+    return first_labels(rows).select("qid", "label")
 
 
 def absent_labels(new_labels: DataFrame, stored: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def occupation_counts_full_depth(spark: SparkSession, root: str) -> DataFrame:
     fid = _fill(kb, None)
     closure = ancestor_closure(kb.of_fills("occupation_parent", [fid]))
     direct = bridge_pairs(kb, OCCUPATION, [fid]).withColumnRenamed("value", "occupation")
-    held = with_ancestors(direct, closure).select("fill_id", "human_id", F.col("occupation").alias("value"))
+    held = with_ancestors(direct, closure, distinct=False).select(
+        "fill_id", "human_id", F.col("occupation").alias("value")
+    )
     sets = dimension_sets(kb, [fid], [OCCUPATION], bridges={OCCUPATION: held})
     return bias_cells(sets, [(OCCUPATION,)])
 

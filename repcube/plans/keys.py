@@ -69,9 +69,11 @@ def new_keys(spark: SparkSession, root: str) -> DataFrame:
     kb = KnowledgeBase(spark, root)
     fills = kb.table("fills")
     latest = resolve_latest(fills)
-    cells = fills_cube(kb, SHIPPED)
-    dates = broadcast_if_small(fills.select("fill_id", "fill_date"))
-    earlier = cells.join(dates, "fill_id").where(F.col("fill_date") < F.lit(latest.fill_date))
+    earlier_ids = [
+        int(r.fill_id) for r in fills.where(F.col("fill_date") < F.lit(latest.fill_date)).select("fill_id").collect()
+    ]
+    cells = fills_cube(kb, SHIPPED, earlier_ids + [latest.fill_id])
+    earlier = cells.where(F.col("fill_id") != latest.fill_id)
     current = cells.where(F.col("fill_id") == latest.fill_id)
     return K.new_keys(K.cell_keys(current), K.cell_keys(earlier))
 

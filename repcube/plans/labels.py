@@ -27,8 +27,9 @@ def _used_countries(kb: KnowledgeBase) -> DataFrame:
 def label_used_values(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
     """Countries used by the newest active fill with their label in one language, by id."""
     kb = KnowledgeBase(spark, root)
-    names = L.labels_in(kb.table("entity_labels"), lang).withColumnRenamed("qid", "country")
-    return _used_countries(kb).join(names, "country").select("country", "label").orderBy("country")
+    used = _used_countries(kb)
+    names = L.labels_in(kb.table("entity_labels"), lang, used).withColumnRenamed("qid", "country")
+    return used.join(names, "country").select("country", "label").orderBy("country")
 
 
 def cells_with_labels(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
@@ -37,7 +38,8 @@ def cells_with_labels(spark: SparkSession, root: str, lang: str = "en") -> DataF
     cells = latest_cells(spark, root, [(CITIZENSHIP,)]).select(
         "population_id", "bias_value", F.col("dim_values")[0].cast("bigint").alias("country"), "total"
     )
-    names = L.labels_in(kb.table("entity_labels"), lang)
+    wanted = cells.select(F.col("bias_value").alias("id")).unionByName(cells.select(F.col("country").alias("id")))
+    names = L.labels_in(kb.table("entity_labels"), lang, wanted)
     genders = names.select(F.col("qid").alias("bias_value"), F.col("label").alias("gender_label"))
     countries = names.select(F.col("qid").alias("country"), F.col("label").alias("country_label"))
     return cells.join(genders, "bias_value", "left").join(countries, "country", "left").select(
@@ -46,8 +48,9 @@ def cells_with_labels(spark: SparkSession, root: str, lang: str = "en") -> DataF
 
 
 def export_entries(kb: KnowledgeBase, lang: str = "en") -> DataFrame:
-    names = L.labels_in(kb.table("entity_labels"), lang).withColumnRenamed("qid", "country")
-    citizenship = _used_countries(kb).join(names, "country").select(
+    used = _used_countries(kb)
+    names = L.labels_in(kb.table("entity_labels"), lang, used).withColumnRenamed("qid", "country")
+    citizenship = used.join(names, "country").select(
         F.lit("citizenship").alias("map"), F.col("country").cast("string").alias("code"), "label"
     )
     projects = L.project_labels(kb.table("label_misc"), kb.table("projects"), lang).select(
