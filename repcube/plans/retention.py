@@ -31,10 +31,12 @@ def expired_fills(kb: KnowledgeBase, as_of: dt.date | str, days: int = 90, limit
     fills = kb.table("fills")
     latest = resolve_latest(fills)
     cutoff = F.date_sub(F.lit(_day(as_of)), days)
-    with_people = kb.table("humans").select("fill_id").distinct()
+    candidates = fills.where((F.col("fill_date") < cutoff) & (F.col("fill_id") != latest.fill_id))
+    ids = [int(r.fill_id) for r in candidates.select("fill_id").collect()]
+    # Only the candidates' rows are probed, so the fill filter reaches the scan.
+    with_people = kb.of_fills("humans", ids).select("fill_id").distinct()
     return (
-        fills.join(with_people, "fill_id", "left_semi")
-        .where((F.col("fill_date") < cutoff) & (F.col("fill_id") != latest.fill_id))
+        candidates.join(with_people, "fill_id", "left_semi")
         .orderBy("fill_date", "fill_id")
         .limit(limit)
         .select(F.col("fill_id").cast("int"), "fill_date")
