@@ -10,14 +10,19 @@ from __future__ import annotations
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.catalog import yyyymmdd
 from ..model import (
     ALL_PAIRS,
     CITIZENSHIP,
     DATE_OF_BIRTH,
     DATE_OF_DEATH,
+    DIMENSIONS,
     FULL_LATTICE,
+    GENDER,
     OCCUPATION,
+    POPULATIONS,
     PROJECT,
     SHIPPED,
     CubeSpec,
@@ -150,3 +155,21 @@ def fills_cube(kb: KnowledgeBase, spec: CubeSpec, fill_ids: Sequence[int] | None
     dims = sorted({d for c in spec.cuboids() for d in c})
     sets = dimension_sets(kb, fill_ids, dims)
     return bias_cells(sets, spec.cuboids(), spec.populations, spec.thresholds)
+
+
+def decode_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The shipped run's cells with population and property names and the fill date as YYYYMMDD."""
+    kb = KnowledgeBase(spark, root)
+    fill = resolve_latest(kb.table("fills"))
+    names = {GENDER: "gender", **{d.property_id: d.name for d in DIMENSIONS.values()}}
+    property_name = F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
+    population_name = F.create_map(*[x for k, p in sorted(POPULATIONS.items()) for x in (F.lit(k), F.lit(p.name))])
+    cells = latest_cube(spark, root, SHIPPED)
+    return cells.select(
+        "fill_id",
+        yyyymmdd(F.lit(fill.fill_date)).alias("date_text"),
+        population_name[F.col("population_id")].alias("population"),
+        "properties",
+        F.transform("properties", lambda p: property_name[p]).alias("property_names"),
+        "bias_value", "dim_values", "total",
+    )

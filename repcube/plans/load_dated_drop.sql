@@ -12,13 +12,13 @@ folders AS (
                 'human_sitelink.csv', 'label.csv', 'occupation_parent.csv') THEN file END) AS INTEGER) AS n_files
     FROM files WHERE folder <> '' GROUP BY folder
 ),
-survey AS (
+folder_summary AS (
     SELECT folder, drop_date, n_files,
            (drop_date IS NOT NULL AND position('/' IN folder) = 0 AND n_files = 6) AS complete
     FROM folders
 ),
 chosen AS (
-    SELECT folder, drop_date FROM survey WHERE complete ORDER BY drop_date DESC LIMIT 1
+    SELECT folder, drop_date FROM folder_summary WHERE complete ORDER BY drop_date DESC LIMIT 1
 )
 SELECT s.folder, s.drop_date, s.n_files, s.complete, (c.folder IS NOT NULL) AS chosen
-FROM survey s LEFT JOIN chosen c ON c.folder = s.folder
+FROM folder_summary s LEFT JOIN chosen c ON c.folder = s.folder

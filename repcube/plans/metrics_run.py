@@ -214,3 +214,26 @@ def backfill_all_fills(spark: SparkSession, root: str, store_root: str | None =
     sets = dimension_sets(kb, fills, dims)
     cells = bias_cells(sets, SHIPPED.cuboids(), SHIPPED.populations, SHIPPED.thresholds)
     return write_fill_cells(store, CELLS, cells)
+
+
+def read_metrics(
+    spark: SparkSession,
+    root: str,
+    properties: Sequence[int] = (27, 569),
+    store_root: str | None = None,
+) -> DataFrame:
+    """Stored cells of one cuboid of the newest active fill, read by partition.
+
+    The run is made first when the store lacks it; the read prunes to the
+    fill's and the cuboid's partition (the cuboid id is computed from the
+    property list, so no dictionary lookup is needed).
+    """
+    kb = KnowledgeBase(spark, root)
+    store = Store(spark, store_root or work_folder(spark, "metrics"))
+    fill = resolve_latest(kb.table("fills"))
+    run_metrics(kb, store, fill.fill_id)
+    wanted = spark.createDataFrame([(list(properties),)], "properties array<int>").select(
+        cuboid_id(F.lit(GENDER), F.col("properties")).alias("cuboid_id")
+    ).first().cuboid_id
+    cells = store.read(CELLS).where((F.col("fill_id") == F.lit(fill.fill_id)) & (F.col("cuboid_id") == F.lit(wanted)))
+    return cells.select(*CELL_OUTPUT)
