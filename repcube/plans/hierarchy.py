@@ -10,7 +10,9 @@ from ..operators.catalog import resolve_latest
 from ..operators.cube import bias_cells
 from ..operators.dimensions import bridge_pairs, dimension_sets
 from ..operators.hierarchy import ancestor_closure, merge_masks, rollup_one_level, with_ancestors
+from ..session import work_folder
 from ..sources.tables import KnowledgeBase
+from .store import Store
 
 
 def _fill(kb: KnowledgeBase, fill_id: int | None) -> int:
@@ -26,6 +28,24 @@ def occupation_rollup(spark: SparkSession, root: str, fill_id: int | None = None
     return rolled.select(F.col("fill_id").cast("int"), "human_id", "occupation", "superclass")
 
 
+def occupation_rollup_job(
+    spark: SparkSession, root: str, fill_id: int | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Replace a fill's occupation bridge in the store by its roll-up; returns the stored rows.
+
+    Only the fill's partition is replaced (dynamic partition overwrite); the
+    roll-up already holds one row per (person, occupation), so the merge on
+    that key is the replacement itself.
+    """
+    store = Store(spark, store_root or work_folder(spark, "occupation-rollup"))
+    rolled = occupation_rollup(spark, root, fill_id)
+    store.replace_partitions(rolled, "human_occupation", ["fill_id"])
+    fid = _fill(KnowledgeBase(spark, root), fill_id)
+    return store.read("human_occupation").where(F.col("fill_id") == fid).select(
+        "fill_id", "human_id", "occupation", "superclass"
+    )
+
+
 def bias_cube_occupation_rollup(spark: SparkSession, root: str) -> DataFrame:
     """People by gender and occupation, counting occupations inherited one hop up."""
     kb = KnowledgeBase(spark, root)
@@ -53,11 +73,18 @@ def occupation_counts_full_depth(spark: SparkSession, root: str) -> DataFrame:
     return bias_cells(sets, [(OCCUPATION,)])
 
 
-def upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The occupation bridge after merging the newest active fill's roll-up into it."""
+def upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The occupation bridge after merging the newest active fill's roll-up into it.
+
+    The merged bridge is written to a new location in the store (never over
+    the bridge being read) and read back.
+    """
     kb = KnowledgeBase(spark, root)
     fid = _fill(kb, None)
     new_rows = occupation_rollup(spark, root, fid)
-    return merge_masks(kb.table("human_occupation"), new_rows, fid).select(
+    merged = merge_masks(kb.table("human_occupation"), new_rows, fid).select(
         F.col("fill_id").cast("int"), "human_id", "occupation", "superclass"
     )
+    store = Store(spark, store_root or work_folder(spark, "occupation-merge"))
+    store.replace_partitions(merged, "human_occupation", ["fill_id"])
+    return store.read("human_occupation").select("fill_id", "human_id", "occupation", "superclass")

@@ -12,8 +12,11 @@ from ..operators.catalog import resolve_latest
 from ..operators.cube import bias_cells
 from ..operators.dimensions import bridge_pairs, dimension_sets
 from ..operators.lookup import by_position, by_predicate, numeric_range
+from ..session import work_folder
 from ..sources.tables import KnowledgeBase
-from .cells import fills_cube, latest_cells, latest_coverage, latest_cube
+from .cells import fills_cube, latest_coverage, latest_cells, latest_cube
+from .metrics_run import KEYS, append_new_keys, read_metrics
+from .store import Store
 
 
 def shipped_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -34,10 +37,19 @@ def cuboid_long(spark: SparkSession, root: str) -> DataFrame:
     return K.cuboid_long(cuboid_dictionary(spark, root))
 
 
-def cell_key_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Every key of the shipped run's cells over all fills with person rows, with a stable id."""
+def cell_key_dictionary(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Every key of the shipped run's cells over all fills with person rows, with a stable id.
+
+    The keys of all fills come from one pass over the facts; only keys the
+    stored dictionary lacks are appended, and shared ids are counted (a
+    collision raises).  Returns the stored dictionary.
+    """
     kb = KnowledgeBase(spark, root)
-    return K.with_key_id(K.cell_keys(fills_cube(kb, SHIPPED)))
+    store = Store(spark, store_root or work_folder(spark, "key-dictionary"))
+    collisions = append_new_keys(store, K.cell_keys(fills_cube(kb, SHIPPED)), kb.table("projects"))
+    if collisions:
+        raise RuntimeError(f"{collisions} key ids are shared by different keys")
+    return store.read(KEYS).select(*K.KEY_COLUMNS, "key_id")
 
 
 def keys_to_long(spark: SparkSession, root: str) -> DataFrame:
@@ -116,14 +128,15 @@ def lookup_by_predicate(spark: SparkSession, root: str) -> DataFrame:
     return by_predicate(shipped_cells(spark, root), [DATE_OF_BIRTH], {DATE_OF_BIRTH: numeric_range(1900, 1950)})
 
 
-def metric_lookup_service(spark: SparkSession, root: str) -> DataFrame:
+def metric_lookup_service(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Population-2 citizenship-by-birth-year cells (threshold 5) with 1900 <= year <= 1950.
 
-    Only the requested cuboid and population are computed, from the requested
-    fill's rows and the two columns and bridge they need.
+    The fill and the cuboid are resolved first (the cuboid id is computed from
+    its property list); then only that fill's and cuboid's partition of the
+    stored cells is read.  A store without the run gets it made first.
     """
     cuboid = (CITIZENSHIP, DATE_OF_BIRTH)
-    cells = latest_cells(spark, root, [cuboid], SHIPPED.thresholds, [GTE_ONE_SITELINK])
+    cells = read_metrics(spark, root, cuboid, store_root).where(F.col("population_id") == GTE_ONE_SITELINK)
     hits = by_predicate(cells, cuboid, {DATE_OF_BIRTH: numeric_range(1900, 1950, high_inclusive=True)})
     return hits.select(
         "bias_value",

@@ -89,11 +89,18 @@ def grow_dictionaries(store: Store, fill_id: int, cuboids: Sequence[Cuboid], pro
         new_cuboids = new_cuboids.join(store.read(CUBOIDS).select("cuboid_id"), "cuboid_id", "left_anti")
     store.append(new_cuboids, CUBOIDS)
 
+    # One row per cuboid of the run: a bounded side.
     ids = cuboid_rows.select(cuboid_id(F.lit(GENDER), F.col("properties")).alias("cuboid_id"))
     written = (
         store.read(CELLS).where(F.col("fill_id") == F.lit(fill_id)).join(F.broadcast(ids), "cuboid_id", "left_semi")
     )
-    fresh = K.with_key_id(K.cell_keys(written))
+    return append_new_keys(store, K.cell_keys(written), projects)
+
+
+def append_new_keys(store: Store, keys: DataFrame, projects: DataFrame) -> int:
+    """Append keys the dictionary lacks, and their long rows; return the number of id collisions."""
+    spark = store.spark
+    fresh = K.with_key_id(keys)
     if store.exists(KEYS):
         fresh = K.new_keys(fresh, store.read(KEYS))
     # Materialise the new keys once: they feed both dictionary tables.
