@@ -42,8 +42,13 @@ def labels_in(entity_labels: DataFrame, lang: str, ids: DataFrame | None = None)
 
 
 def absent_labels(new_labels: DataFrame, stored: DataFrame) -> DataFrame:
-    """New ``(qid, lang, label)`` rows whose key has no stored row; stored labels always win."""
-    return new_labels.join(stored.select("qid", "lang"), ["qid", "lang"], "left_anti")
+    """New ``(qid, lang, label)`` rows whose key has no stored row; stored labels always win.
+
+    The store is reduced to its distinct keys first (a partial aggregate
+    collapses repeated rows before the shuffle), so a key stored many times
+    cannot overload one task of the anti join.
+    """
+    return new_labels.join(stored.select("qid", "lang").distinct(), ["qid", "lang"], "left_anti")
 
 
 def normalize_country_labels(entity_labels: DataFrame, label_misc: DataFrame) -> DataFrame:
