@@ -35,10 +35,15 @@ def label_used_values(spark: SparkSession, root: str, lang: str = "en") -> DataF
 def cells_with_labels(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
     """Citizenship cells with the gender's and the country's label; missing labels are null."""
     kb = KnowledgeBase(spark, root)
+    fid = resolve_latest(kb.table("fills")).fill_id
     cells = latest_cells(spark, root, [(CITIZENSHIP,)]).select(
         "population_id", "bias_value", F.col("dim_values")[0].cast("bigint").alias("country"), "total"
     )
-    wanted = cells.select(F.col("bias_value").alias("id")).unionByName(cells.select(F.col("country").alias("id")))
+    # Ids that can need a name: the fill's genders and countries, read straight
+    # from its scans (a few hundred values), not from the cells.
+    wanted = kb.of_fills("humans", [fid]).select(F.col("gender").alias("id")).unionByName(
+        bridge_pairs(kb, CITIZENSHIP, [fid]).select(F.col("value").alias("id"))
+    ).where(F.col("id").isNotNull())
     names = L.labels_in(kb.table("entity_labels"), lang, wanted)
     genders = names.select(F.col("qid").alias("bias_value"), F.col("label").alias("gender_label"))
     countries = names.select(F.col("qid").alias("country"), F.col("label").alias("country_label"))
