@@ -83,3 +83,12 @@ def test_rewriting_one_fill_replaces_only_its_partition(spark, root, scratch):
     one = spark.read.parquet(store.path("project_cells")).where(F.col("fill_id") == fills[-1])
     metrics_run.write_fill_cells(store, "project_cells", spark.createDataFrame(one.collect(), one.schema))
     assert rows(store.read("project_cells").select(*metrics_run.CELL_OUTPUT)) == before
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_cardinality_within_five_percent(spark, data_dir, folder):
+    from repcube.plans import people
+
+    exact = {r.property: r.distinct_values for r in people.dimension_cardinality(spark, f"{data_dir}/{folder}").collect()}
+    for r in people.dimension_cardinality_approx(spark, f"{data_dir}/{folder}").collect():
+        assert abs(r.estimate - exact[r.property]) <= 0.05 * exact[r.property]
