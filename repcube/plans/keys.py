@@ -105,6 +105,18 @@ def audit_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def requested_cuboid(spark: SparkSession, root: str, cuboid: tuple[int, ...]) -> DataFrame:
+    """The shipped run's cells of one cuboid, computed alone.
+
+    Cuboids are counted independently, so the cells of one cuboid equal that
+    cuboid's share of the whole run; computing it alone reads only the
+    columns and bridges its dimensions need.
+    """
+    if tuple(sorted(cuboid)) not in SHIPPED.cuboids():
+        raise ValueError(f"{cuboid} is not a cuboid of the shipped run")
+    return latest_cells(spark, root, [cuboid], SHIPPED.thresholds, SHIPPED.populations)
+
+
 def most_common_country(kb: KnowledgeBase, fill_id: int) -> str:
     """The country held by the most people of a fill (smallest id on ties), as text."""
     pairs = bridge_pairs(kb, CITIZENSHIP, [fill_id]).distinct()
@@ -120,12 +132,15 @@ def lookup_by_position(spark: SparkSession, root: str, country: str | None = Non
     kb = KnowledgeBase(spark, root)
     if country is None:
         country = most_common_country(kb, resolve_latest(kb.table("fills")).fill_id)
-    return by_position(shipped_cells(spark, root), [CITIZENSHIP, DATE_OF_BIRTH], [country, "all"], population_id=1)
+    cuboid = (CITIZENSHIP, DATE_OF_BIRTH)
+    cells = requested_cuboid(spark, root, cuboid)
+    return by_position(cells, cuboid, [country, "all"], population_id=1)
 
 
 def lookup_by_predicate(spark: SparkSession, root: str) -> DataFrame:
     """Birth-year cells with 1900 <= year < 1950, compared as integers, both populations."""
-    return by_predicate(shipped_cells(spark, root), [DATE_OF_BIRTH], {DATE_OF_BIRTH: numeric_range(1900, 1950)})
+    cells = requested_cuboid(spark, root, (DATE_OF_BIRTH,))
+    return by_predicate(cells, [DATE_OF_BIRTH], {DATE_OF_BIRTH: numeric_range(1900, 1950)})
 
 
 def metric_lookup_service(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
