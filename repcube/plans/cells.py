@@ -54,6 +54,7 @@ def latest_cells(
 
 
 def latest_cube(spark: SparkSession, root: str, spec: CubeSpec) -> DataFrame:
+    """Cells of every cuboid of ``spec`` for the newest active fill."""
     return latest_cells(spark, root, spec.cuboids(), spec.thresholds, spec.populations)
 
 

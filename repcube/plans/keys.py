@@ -20,6 +20,7 @@ from .store import Store
 
 
 def shipped_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the shipped configuration for the newest active fill."""
     return latest_cube(spark, root, SHIPPED)
 
 

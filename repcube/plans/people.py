@@ -98,6 +98,7 @@ def dimension_cardinality(spark: SparkSession, root: str, approximate: bool = Fa
 
 
 def dimension_cardinality_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values per dimension (HyperLogLog++, 1% relative standard error)."""
     return dimension_cardinality(spark, root, approximate=True)
 
 
