@@ -13,6 +13,6 @@ def test_jobs_are_listed(capsys):
 
 def test_a_job_writes_its_result(spark, data_dir, scratch):
     out = f"{scratch}/cells"
-    assert main(["bias_totals", f"{data_dir}/sf0.001", out, "--cores", "2"]) == 0
+    assert main(["bias_totals", f"{data_dir}/sf0.001", out]) == 0
     written = spark.read.parquet(out)
     assert written.count() > 0 and "total" in written.columns
