@@ -1 +1,6 @@
-"""Column expressions shared by the operators (all built-in Spark functions)."""
+"""Column expressions shared by the operators (all built-in Spark functions).
+
+``catalog`` reads statuses from the catalog's JSON detail; ``ids`` computes
+stable hash ids of keys; ``parsing`` splits and types raw CSV lines;
+``sizing`` broadcasts a join side only after checking its row count.
+"""
