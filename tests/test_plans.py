@@ -48,3 +48,16 @@ def test_pairs_cube_is_two_aggregates(spark, root):
     text = plan(cells.latest_cube(spark, root, ALL_PAIRS))
     aggregates = text.count("HashAggregate") + text.count("SortAggregate")  # ObjectHashAggregate included
     assert aggregates == 4
+
+
+def test_labelled_cells_compute_the_cells_once(spark, root):
+    from repcube.plans import labels
+
+    text = plan(labels.cells_with_labels(spark, root))
+    assert text.count("Exchange hashpartitioning(fill_id#") == 2  # the people's sets, then the cells
+
+
+def test_birth_year_lookup_reads_no_bridge(spark, root):
+    text = plan(keys.lookup_by_predicate(spark, root))
+    assert "human_sitelink" not in text and "human_country" not in text
+    assert "humans.parquet" in text
