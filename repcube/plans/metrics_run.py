@@ -231,14 +231,15 @@ def read_metrics(
 ) -> DataFrame:
     """Stored cells of one cuboid of the newest active fill, read by partition.
 
-    The run is made first when the store lacks it; the read prunes to the
-    fill's and the cuboid's partition (the cuboid id is computed from the
-    property list, so no dictionary lookup is needed).
+    When the store lacks the cuboid, the run completes just that cuboid first
+    (a later full run skips it); the read prunes to the fill's and the
+    cuboid's partition (the cuboid id is computed from the property list, so
+    no dictionary lookup is needed).
     """
     kb = KnowledgeBase(spark, root)
     store = Store(spark, store_root or work_folder(spark, "metrics"))
     fill = resolve_latest(kb.table("fills"))
-    run_metrics(kb, store, fill.fill_id)
+    run_metrics(kb, store, fill.fill_id, only=[tuple(sorted(properties))])
     wanted = spark.createDataFrame([(list(properties),)], "properties array<int>").select(
         cuboid_id(F.lit(GENDER), F.col("properties")).alias("cuboid_id")
     ).first().cuboid_id
