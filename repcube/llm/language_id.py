@@ -122,9 +122,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     than ``doc_id`` and ``text`` are never looked at.
     """
 
+    # A broadcast value lives as long as its worker, and so do the words that it remembers.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [model.predict(t) for t in batch["text"]]
+            found = [shared.value.predict(t) for t in batch["text"]]
             yield batch[["doc_id", "held_out"]].assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found])
 
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInPandas(
@@ -135,9 +138,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the rows whose language is ``und``; a null ``lang`` is filled with the prediction."""
 
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     @F.pandas_udf("string")
     def predicted(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.predict(t)[0] for t in texts], dtype=object)
+        return pd.Series([shared.value.predict(t)[0] for t in texts], dtype=object)
 
     return (
         docs.withColumn("_found", predicted("text"))

@@ -76,9 +76,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     with open(tokenizer_file, encoding="utf-8") as file:
         model = file.read()
     step, texts_at_once = capacity * ID_BYTES, 256
+    # A broadcast value lives as long as its worker, and so do the words that it remembers.
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(model))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(model)
+        encoder = shared.value
         for batch in batches:
             for at in range(0, len(batch), texts_at_once):
                 part, rows = batch.iloc[at : at + texts_at_once], []

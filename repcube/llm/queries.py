@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repcube.llm import exact_dedup, language_id, mixing, packing, simhash
+from repcube.llm import exact_dedup, html_text, language_id, mixing, packing, simhash, topk, toxicity
 from repcube.sources.tables import KnowledgeBase
 
 
@@ -32,3 +33,21 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprints of three-word shingles and groups linked at up to 3 differing bits."""
     return simhash.simhash_groups(KnowledgeBase(spark, root).table("documents"), words=3, radius=3)
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = KnowledgeBase(spark, root).table("embeddings")
+    return topk.top_products(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(KnowledgeBase(spark, root).table("pages"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document, learned from the labelled ones."""
+    kb = KnowledgeBase(spark, root)
+    docs = kb.table("documents")
+    return toxicity.score_toxicity(docs, toxicity.train(docs, kb.table("labels")))
