@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repcube.llm import exact_dedup, html_text, language_id, mixing, packing, simhash, topk, toxicity
+from repcube.llm import exact_dedup, html_text, language_id, mixing, packing, quality, repeats, simhash, topk, toxicity
 from repcube.sources.tables import KnowledgeBase
 
 
@@ -51,3 +51,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     kb = KnowledgeBase(spark, root)
     docs = kb.table("documents")
     return toxicity.score_toxicity(docs, toxicity.train(docs, kb.table("labels")))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, from its text and its metadata."""
+    kb = KnowledgeBase(spark, root)
+    docs = kb.table("documents")
+    return quality.score_quality(docs, quality.train(docs, kb.table("labels")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of documents with smaller ids."""
+    found = repeats.remove_repeats(KnowledgeBase(spark, root).table("documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
