@@ -11,9 +11,9 @@ two documents can be repeats. Those alone are then compared in full:
    document that holds a string is found for each string in them;
 3. every document drops what a smaller one holds.
 
-Texts are read in blocks. A key or stretch that several documents of a block
-share is settled inside the block and leaves it once, so a passage that stands
-in a third of all documents loads no task with all of them.
+Texts are read in blocks. A key or stretch that several documents of a task
+share is mostly settled inside the task, so a passage that stands in a third
+of all documents loads no other task with all of them.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LENGTH, GRAM = 50, 20
+LENGTH, GRAM = 50, 16
 BLOCK_BYTES = 4 << 20
+# Stretches of text that a task remembers.
+CACHED_STRETCHES = 500_000
 # Text for which there is one group of keys.
 BYTES_PER_GROUP = 8 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -58,6 +60,12 @@ def least_in(values: np.ndarray, width: int) -> np.ndarray:
     return values if have == width else np.minimum(values[: len(values) - (width - have)], values[width - have :])
 
 
+def codes(keys: np.ndarray, groups: int) -> np.ndarray:
+    """A group for each key and, below it, 32 more bits of the key; different keys can share a code."""
+    mixed = keys * MIXER
+    return ((mixed >> np.uint64(33)) % np.uint64(groups) << np.uint64(32) | (mixed >> np.uint64(1)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 class Block:
     """Some texts in a row, with the runs of neighbouring strings that share a key."""
 
@@ -93,39 +101,42 @@ def _blocks(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, Block]]:
 
 
 def shared_keys(docs: DataFrame, groups: int) -> DataFrame:
-    """``doc_id, key`` for the keys of ``docs`` (doc_id, body) that occur in two documents or more."""
+    """``doc_id, code`` for the keys of ``docs`` (doc_id, body) that occur in two documents or more."""
 
     def hand_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in _blocks(batch):
-                order = np.lexsort((block.text, block.keys))
-                keys, text = block.keys[order], block.text[order]
-                once = np.ones(len(keys), bool)
-                once[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-                keys, ids = keys[once], block.ids[text[once]]
-                start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-                known = np.repeat(np.diff(np.append(start, len(keys))) > 1, np.diff(np.append(start, len(keys))))
-                for settled, some in ((True, np.flatnonzero(known)), (False, start)):
-                    to = ((keys[some] * MIXER) >> np.uint64(33)).astype(np.int64) % groups
-                    some = some[np.argsort(to, kind="stable")]
-                    to = np.sort(to, kind="stable")
-                    cut = np.flatnonzero(np.diff(to)) + 1
-                    parts = np.split(some, cut) if len(some) else []
-                    yield pd.DataFrame(
-                        [(int(t), settled, ids[p].tobytes(), keys[p].tobytes()) for t, p in zip(to[np.append(0, cut)] if len(to) else [], parts)],
-                        columns=["to", "settled", "ids", "keys"],
-                    )
+                found = codes(block.keys, groups)
+                order = np.lexsort((block.text, found))
+                found, text = found[order], block.text[order]
+                once = np.ones(len(found), bool)
+                once[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+                found, text = found[once], text[once]
+                _, first, times = np.unique(found, return_index=True, return_counts=True)
+                rows = []
+                for settled, some in ((True, np.flatnonzero(np.repeat(times, times) > 1)), (False, first)):
+                    group = found[some] >> 32
+                    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(some)]
+                    for a, b in zip(cuts, cuts[1:]):
+                        if b > a:
+                            texts, own = np.unique(text[some[a:b]], return_inverse=True)
+                            short = (found[some[a:b]] & 0xFFFFFFFF).astype(np.uint32)
+                            rows.append((int(group[a]), settled, block.ids[texts].tobytes(), own.astype(np.uint32 if len(texts) > 65535 else np.uint16).tobytes(), short.tobytes()))
+                yield pd.DataFrame(rows, columns=["to", "settled", "ids", "own", "short"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, keys = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("ids", "keys"))
-        settled = np.repeat(rows["settled"].to_numpy(bool), [len(k) // 8 for k in rows["keys"]])
-        # One document of each block asks for a key, so a key asked for twice is shared.
-        asked, times = np.unique(keys[~settled], return_counts=True)
-        found = settled | np.isin(keys, asked[times > 1])
-        return pd.DataFrame({"doc_id": ids[found], "key": keys[found]})
+        ids = np.concatenate(
+            [np.frombuffer(i, np.int64)[np.frombuffer(o, np.uint32 if len(i) > 65535 * 8 else np.uint16)] for i, o in zip(rows["ids"], rows["own"])]
+        )
+        short = np.frombuffer(b"".join(rows["short"]), np.uint32)
+        settled = np.repeat(rows["settled"].to_numpy(bool), [len(k) // 4 for k in rows["short"]])
+        # One document of each block asks for a code, so a code asked for twice is shared.
+        asked, times = np.unique(short[~settled], return_counts=True)
+        found = settled | np.isin(short, asked[times > 1])
+        return pd.DataFrame({"doc_id": ids[found], "code": (int(rows["to"].iloc[0]) << 32) + short[found].astype(np.int64)})
 
-    handed = docs.mapInPandas(hand_in, "to long, settled boolean, ids binary, keys binary")
-    return handed.groupBy("to").applyInPandas(compare, "doc_id long, key long")
+    handed = docs.mapInPandas(hand_in, "to long, settled boolean, ids binary, own binary, short binary")
+    return handed.groupBy("to").applyInPandas(compare, "doc_id long, code long")
 
 
 def _held_before(rows: pd.DataFrame) -> pd.DataFrame:
@@ -158,22 +169,35 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, groups: int) -> DataFrame
     """``doc_id, start, stop``: bytes of ``docs`` to remove; spans can overlap."""
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        holder: dict[bytes, int] = {}
         for batch in batches:
             for part, block in _blocks(batch):
-                wanted = np.unique(np.concatenate([np.asarray(k, np.int64) for k in part["keys"]])).view(np.uint64)
+                if len(holder) > CACHED_STRETCHES:
+                    holder.clear()
+                wanted = np.unique(np.concatenate([np.asarray(k, np.int64) for k in part["codes"]]))
+                found = codes(block.keys, groups)
+                some = np.flatnonzero(np.isin(found, wanted))
+                text = block.text[some]
                 rows = []
-                some = np.flatnonzero(np.isin(block.keys, wanted))
-                own = zip(block.first[some].tolist(), (block.end[some] + LENGTH - 1).tolist(), block.ids[block.text[some]].tolist(), block.begin[block.text[some]].tolist())
-                to = ((block.keys[some] * MIXER) >> np.uint64(33)).astype(np.int64) % groups
-                holder: dict[bytes, int] = {}
-                for (a, b, doc, begin), group in zip(own, to.tolist()):
+                for a, b, doc, begin, group in zip(
+                    block.first[some].tolist(),
+                    (block.end[some] + LENGTH - 1).tolist(),
+                    block.ids[text].tolist(),
+                    block.begin[text].tolist(),
+                    (found[some] >> 32).tolist(),
+                ):
                     stretch = block.data[a:b]
-                    # Texts come by id: the first one that holds a stretch is the smallest of the block.
-                    least = holder.setdefault(stretch, doc)
-                    rows.append((group, doc, a - begin, b - begin, None if least < doc else stretch))
+                    # What a smaller document of the task holds is settled; the smallest ones so far are compared elsewhere.
+                    if holder.get(stretch, doc) >= doc:
+                        holder[stretch] = doc
+                        rows.append((group, doc, a - begin, b - begin, stretch))
+                    elif rows and rows[-1][4] is None and rows[-1][1] == doc and rows[-1][3] >= a - begin:
+                        rows[-1] = (*rows[-1][:3], b - begin, None)
+                    else:
+                        rows.append((group, doc, a - begin, b - begin, None))
                 yield pd.DataFrame(rows, columns=["to", "doc_id", "start", "stop", "stretch"])
 
-    own = shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    own = shared.groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
     found = docs.join(own, "doc_id").mapInPandas(stretches, "to long, doc_id long, start long, stop long, stretch binary")
     return found.groupBy("to").applyInPandas(
         lambda rows: _held_before(rows[["doc_id", "start", "stop", "stretch"]]), "doc_id long, start long, stop long"
@@ -200,7 +224,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are ignored. The kept bytes may begin or end within
     a character.
     """
-    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("body"))
+    # Both joins below need the texts by doc_id; the filter makes their plans alike, so that Spark shuffles the texts once.
+    texts = docs.where("doc_id is not null").select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("body"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BYTES_PER_GROUP)
     spans = repeated_spans(texts, shared_keys(texts, groups), groups)
