@@ -18,10 +18,12 @@ of all documents loads no other task with all of them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,30 +141,40 @@ def shared_keys(docs: DataFrame, groups: int) -> DataFrame:
     return handed.groupBy("to").applyInPandas(compare, "doc_id long, code long")
 
 
-def _held_before(rows: pd.DataFrame) -> pd.DataFrame:
-    """The parts of stretches of text whose strings stand in a smaller document among them."""
-    done = rows["stretch"].isna()
-    settled, rows = rows.loc[done, ["doc_id", "start", "stop"]], rows[~done]
-    if rows.empty:
-        return settled
-    sizes = np.array([len(s) for s in rows["stretch"]])
-    hashes = rolling(np.frombuffer(b"".join(rows["stretch"]), np.uint8), LENGTH)
-    begin = np.cumsum(sizes) - sizes
-    counts = sizes - LENGTH + 1
-    row = np.repeat(np.arange(len(rows)), counts)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ids = rows["doc_id"].to_numpy(np.int64)[row]
-    _, same = np.unique(hashes[begin[row] + offset], return_inverse=True)
-    least = np.full(same.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, same, ids)
-    gone = np.flatnonzero(least[same] < ids)
-    if not len(gone):
-        return settled
-    new = np.flatnonzero((np.diff(gone) > 1) | (np.diff(row[gone]) > 0)) + 1
-    first, last = gone[np.append(0, new)], gone[np.append(new - 1, len(gone) - 1)]
-    at = rows["start"].to_numpy(np.int64)[row[first]]
-    found = pd.DataFrame({"doc_id": ids[first], "start": at + offset[first], "stop": at + offset[last] + LENGTH})
-    return pd.concat([settled, found])
+def pack_stretches(rows: list[tuple[int, int, int, bytes | None]]) -> bytes:
+    """``doc_id, start, stop, stretch`` in one compressed piece; a stretch that is settled has no text."""
+    numbers = np.array([r[:3] for r in rows], np.int64).T
+    settled = np.array([r[3] is None for r in rows])
+    text = b"".join([r[3] for r in rows if r[3] is not None])
+    return zstandard.compress(np.int64(len(rows)).tobytes() + numbers.tobytes() + settled.tobytes() + text, 1)
+
+
+def held_before(packed: list[bytes]) -> pd.DataFrame:
+    """``doc_id, start, stop``: the settled stretches, and the parts of others whose strings a smaller document among them has."""
+    numbers, flags, texts = [], [], []
+    for piece in map(zstandard.decompress, packed):
+        n = int(np.frombuffer(piece, np.int64, 1)[0])
+        numbers.append(np.frombuffer(piece, np.int64, 3 * n, 8).reshape(3, n))
+        flags.append(np.frombuffer(piece, bool, n, 8 + 24 * n))
+        texts.append(piece[8 + 25 * n :])
+    every, settled = np.concatenate(numbers, axis=1), np.concatenate(flags)
+    found = [every[:, settled]]
+    doc, start, stop = every[:, ~settled]
+    if len(doc):
+        sizes = stop - start
+        begin, counts = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+        row = np.repeat(np.arange(len(doc)), counts)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        _, same = np.unique(rolling(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[begin[row] + offset], return_inverse=True)
+        least = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, same, doc[row])
+        gone = np.flatnonzero(least[same] < doc[row])
+        if len(gone):
+            new = np.flatnonzero((np.diff(gone) > 1) | (np.diff(row[gone]) > 0)) + 1
+            first, last = gone[np.append(0, new)], gone[np.append(new - 1, len(gone) - 1)]
+            at = start[row[first]]
+            found.append(np.array([doc[row[first]], at + offset[first], at + offset[last] + LENGTH]))
+    return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["doc_id", "start", "stop"])
 
 
 def repeated_spans(docs: DataFrame, shared: DataFrame, groups: int) -> DataFrame:
@@ -178,7 +190,7 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, groups: int) -> DataFrame
                 found = codes(block.keys, groups)
                 some = np.flatnonzero(np.isin(found, wanted))
                 text = block.text[some]
-                rows = []
+                rows: dict[int, list] = defaultdict(list)
                 for a, b, doc, begin, group in zip(
                     block.first[some].tolist(),
                     (block.end[some] + LENGTH - 1).tolist(),
@@ -190,18 +202,14 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, groups: int) -> DataFrame
                     # What a smaller document of the task holds is settled; the smallest ones so far are compared elsewhere.
                     if holder.get(stretch, doc) >= doc:
                         holder[stretch] = doc
-                        rows.append((group, doc, a - begin, b - begin, stretch))
-                    elif rows and rows[-1][4] is None and rows[-1][1] == doc and rows[-1][3] >= a - begin:
-                        rows[-1] = (*rows[-1][:3], b - begin, None)
                     else:
-                        rows.append((group, doc, a - begin, b - begin, None))
-                yield pd.DataFrame(rows, columns=["to", "doc_id", "start", "stop", "stretch"])
+                        stretch = None
+                    rows[group].append((doc, a - begin, b - begin, stretch))
+                yield pd.DataFrame({"to": list(rows), "packed": list(map(pack_stretches, rows.values()))})
 
     own = shared.groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
-    found = docs.join(own, "doc_id").mapInPandas(stretches, "to long, doc_id long, start long, stop long, stretch binary")
-    return found.groupBy("to").applyInPandas(
-        lambda rows: _held_before(rows[["doc_id", "start", "stop", "stretch"]]), "doc_id long, start long, stop long"
-    )
+    found = docs.join(own, "doc_id").mapInPandas(stretches, "to long, packed binary")
+    return found.groupBy("to").applyInPandas(lambda rows: held_before(list(rows["packed"])), "doc_id long, start long, stop long")
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
