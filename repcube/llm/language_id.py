@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 4
+ORDER = 3
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
-# Words whose code lengths a task remembers, and the longest word it does so for.
-CACHED_WORDS, CACHED_CHARS = 400_000, 40
+# Words whose code lengths a task remembers, and texts that are scored together.
+CACHED_WORDS, TEXTS_AT_ONCE = 300_000, 256
 
 
 class ContextTree:
@@ -32,20 +32,21 @@ class ContextTree:
 
     def __init__(self, texts: Iterable[str]):
         words = Counter(w for t in texts for w in t.split())
-        self.after: dict[bytes, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+        after: dict[bytes, dict[int, int]] = defaultdict(lambda: defaultdict(int))
         for word, times in words.items():
             coded = b" " + word.encode("utf-8", "surrogatepass")
             for at in range(1, len(coded)):
                 for order in range(min(ORDER, at) + 1):
-                    self.after[coded[at - order : at]][coded[at]] += times
-        self.after = {c: dict(n) for c, n in self.after.items()}
+                    after[coded[at - order : at]][coded[at]] += times
+        # A context's count is that of its bytes and one for each different byte, which stands for the escape.
+        self.after = {c: (sum(n.values()) + len(n), dict(n)) for c, n in after.items()}
 
     def bits(self, context: bytes, byte: int) -> float:
         """Code length of ``byte`` after ``context``; unseen at every order, it is one of 256."""
         cost = 0.0
         for start in range(len(context) + 1):
-            if seen := self.after.get(context[start:]):
-                total = sum(seen.values()) + len(seen)
+            if context[start:] in self.after:
+                total, seen = self.after[context[start:]]
                 if byte in seen:
                     return cost + math.log2(total / seen[byte])
                 cost += math.log2(total / len(seen))
@@ -58,39 +59,55 @@ class LanguageModel:
     def __init__(self, texts_by_language: dict[str, list[str]]):
         self.languages = sorted(texts_by_language)
         self.trees = [ContextTree(texts_by_language[x]) for x in self.languages]
-        self._steps: dict[bytes, list[float]] = {}
-        self._words: dict[str, list[float]] = {}
+        # Code lengths in all languages: of steps (a byte after its context) and, row by row, of words.
+        self._steps: dict[int, list[float]] = {}
+        self._words: dict[str, int] = {}
+        self._bits = np.zeros((0, len(self.languages)))
 
     def __getstate__(self):
-        return self.__dict__ | {"_steps": {}, "_words": {}}
-
-    def _word_bits(self, word: str) -> list[float]:
-        coded, steps, rows = b" " + word.encode("utf-8", "surrogatepass"), self._steps, []
-        for at in range(1, len(coded)):
-            step = coded[max(0, at - ORDER) : at + 1]
-            if step not in steps:
-                if len(steps) >= CACHED_WORDS:
-                    steps.clear()
-                steps[step] = [t.bits(step[:-1], step[-1]) for t in self.trees]
-            rows.append(steps[step])
-        return [sum(x) for x in zip(*rows)]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language with the shortest code, and its share of the probability of all languages."""
-        if not self.languages or not text or not LETTER.search(text):
-            return UNKNOWN, 0.0
-        known, rows = self._words, []
-        for word in text.split():
-            if (bits := known.get(word)) is None:
-                bits = self._word_bits(word)
-                if len(word) <= CACHED_CHARS:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = bits
-            rows.append(bits)
-        total = np.array(rows).sum(axis=0)
-        best = int(total.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum())
+        return self.__dict__ | {"_steps": {}, "_words": {}, "_bits": self._bits[:0]}
+
+    def _step_bits(self, step: int) -> list[float]:
+        if step not in self._steps:
+            coded = step.to_bytes(ORDER + 1, "big").lstrip(b"\0") or b"\0"
+            self._steps[step] = [t.bits(coded[:-1], coded[-1]) for t in self.trees]
+        return self._steps[step]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the code lengths of new words."""
+        coded = [b" " + w.encode("utf-8", "surrogatepass") for w in words]
+        data = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
+        sizes = np.array([len(c) for c in coded])
+        begin = np.cumsum(sizes) - sizes
+        at = np.arange(len(data)) - np.repeat(begin, sizes)
+        steps = data.copy()
+        for back in range(1, ORDER + 1):
+            steps[back:] += np.where(at[back:] >= back, data[:-back], 0) << (8 * back)
+        different, where = np.unique(steps, return_inverse=True)
+        bits = np.array([self._step_bits(s) for s in different.tolist()])[where]
+        # The blank before a word only opens its first context.
+        bits[begin] = 0
+        self._words |= zip(words, range(len(self._bits), len(self._bits) + len(words)))
+        self._bits = np.vstack([self._bits, np.add.reduceat(bits, begin)])
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """For each text the language with the shortest code, and its share of the probability of all languages."""
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [t if self.languages and t and LETTER.search(t) else "" for t in texts[at : at + TEXTS_AT_ONCE]]
+            if len(self._words) > CACHED_WORDS:
+                self._words, self._bits = {}, self._bits[:0]
+            split = [t.split() for t in some]
+            if new := list({w for words in split for w in words if w not in self._words}):
+                self._learn(new)
+            for words in split:
+                if not words:
+                    found.append((UNKNOWN, 0.0))
+                    continue
+                total = self._bits[[self._words[w] for w in words]].sum(axis=0)
+                best = int(total.argmin())
+                found.append((self.languages[best], float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum())))
+        return found
 
 
 def held_out(key: str = "doc_id", folds: int = 5) -> Column:
@@ -127,7 +144,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shared.value.predict(t) for t in batch["text"]]
+            found = shared.value.predict(batch["text"].tolist())
             yield batch[["doc_id", "held_out"]].assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found])
 
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInPandas(
@@ -142,10 +159,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("string")
     def predicted(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.predict(t)[0] for t in texts], dtype=object)
+        return pd.Series([x for x, _ in shared.value.predict(texts.tolist())], dtype=object)
 
+    # Deterministic functions can be run once for the filter and once more for the column.
     return (
-        docs.withColumn("_found", predicted("text"))
+        docs.withColumn("_found", predicted.asNondeterministic()("text"))
         .where(F.col("_found") != UNKNOWN)
         .withColumn("lang", F.coalesce("lang", "_found"))
         .drop("_found")

@@ -28,7 +28,7 @@ CAPACITY = 2048
 END = np.zeros(1, "<u4").tobytes()
 ID_BYTES = 4
 # Encoded words that a task remembers, the longest of them, and how many unseen ones are encoded in one call.
-CACHED_WORDS, CACHED_CHARS, ENCODED_AT_ONCE = 500_000, 40, 5_000
+CACHED_WORDS, CACHED_CHARS, ENCODED_AT_ONCE = 300_000, 40, 5_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 

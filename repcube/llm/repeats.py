@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 LENGTH, GRAM = 50, 16
 BLOCK_BYTES = 4 << 20
 # Stretches of text that a task remembers.
-CACHED_STRETCHES = 500_000
+CACHED_STRETCHES = 200_000
 # Text for which there is one group of keys.
 BYTES_PER_GROUP = 8 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
