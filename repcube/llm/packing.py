@@ -34,7 +34,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids b
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, for tokenizers that drop white space.
+    """Token ids of texts as little-endian 32-bit bytes, for tokenizers that drop case and white space.
 
     No token of such a tokenizer reaches over a blank, so a text's ids are
     those of its words in a row and each word is encoded once.
@@ -57,6 +57,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
+        # Lower-casing first makes fewer words. It could make special tokens, and ends words in another sigma than the tokenizer does.
+        texts = [t if "<|" in t or "\u03a3" in t else t.lower() for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
         self.learn(new)
@@ -159,7 +161,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAP
     Repeated rows are packed once each. Empty and null texts are a piece of one
     id. An empty table gives an empty result; other columns are ignored. The
     tokenizer file defaults to ``word_bpe_49k.json`` in the folder
-    ``TOKENIZER_DIR``; it must be of a kind that drops white space.
+    ``TOKENIZER_DIR``; it must be of a kind that drops case and white space.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer_file, capacity, with_ids)
