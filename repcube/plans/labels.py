@@ -94,6 +94,8 @@ def write_tsv_per_language(rows: DataFrame, out: str) -> None:
         .option("sep", "\t")
         .option("header", True)
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out)
     )
 

@@ -9,13 +9,16 @@ aggregate for all cuboids and populations), then:
 2. appends to the cuboid and key dictionaries only the keys they lack (ids
    are hashes of the keys, so a rerun assigns the same ids), and the long form
    of the new keys;
-3. records the cuboids it completed; a restart skips those, and a second run
-   of a finished fill changes nothing;
-4. audits the stored tables (cells, distinct keys, long rows per cuboid).
+3. audits the stored tables (cells, distinct keys, long rows per cuboid) and
+   stops when they disagree;
+4. records the cuboids it completed and what was asked for; a restart skips
+   those, and a second run of a finished fill changes nothing unless it asks
+   for other thresholds or populations.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -51,12 +54,17 @@ class RunResult:
     key_collisions: int
 
 
-def completed(store: Store, fill_id: int) -> set[Cuboid]:
-    """Cuboids already complete for the fill (a handful of rows, read on the driver)."""
+def request_of(spec: CubeSpec, cuboid: Cuboid) -> str:
+    """What a cuboid's cells depend on besides the facts: its threshold and the populations."""
+    return f"{spec.thresholds.get(len(cuboid)) or 0};{sorted(spec.populations)}"
+
+
+def completed(store: Store, fill_id: int, spec: CubeSpec = SHIPPED) -> set[Cuboid]:
+    """Cuboids whose last complete run for the fill was for the same request (a handful of rows, read on the driver)."""
     if not store.exists(COMPLETED):
         return set()
-    rows = store.read(COMPLETED).where(F.col("fill_id") == fill_id).select("properties").distinct().collect()
-    return {tuple(r.properties) for r in rows}
+    last = store.read(COMPLETED).where(F.col("fill_id") == fill_id).groupBy("properties").agg(F.max_by("request", "at").alias("request"))
+    return {c for r in last.collect() if r.request == request_of(spec, c := tuple(r.properties))}
 
 
 def stored_cells(store: Store, fill_id: int) -> DataFrame:
@@ -100,14 +108,14 @@ def grow_dictionaries(store: Store, fill_id: int, cuboids: Sequence[Cuboid], pro
 def append_new_keys(store: Store, keys: DataFrame, projects: DataFrame) -> int:
     """Append keys the dictionary lacks, and their long rows; return the number of id collisions."""
     spark = store.spark
-    fresh = K.with_key_id(keys)
-    if store.exists(KEYS):
-        fresh = K.new_keys(fresh, store.read(KEYS))
-    # Materialise the new keys once: they feed both dictionary tables.
-    fresh_path = work_folder(spark, "new-keys")
-    fresh.write.parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path)
+    # Materialise the keys once: they feed both dictionary tables.
+    keys_path = work_folder(spark, "run-keys")
+    K.with_key_id(keys).write.parquet(keys_path)
+    own = spark.read.parquet(keys_path)
+    fresh = K.new_keys(own, store.read(KEYS)) if store.exists(KEYS) else own
     store.append(fresh.select(*K.KEY_COLUMNS, "key_id"), KEYS)
+    # A run can have stopped between the two tables, so each one is asked what it lacks.
+    fresh = own.join(store.read(KEYS_LONG).select("key_id"), "key_id", "left_anti") if store.exists(KEYS_LONG) else own
     long_rows = K.keys_to_long(fresh.select(*K.KEY_COLUMNS), projects).join(
         fresh.select(*K.KEY_COLUMNS, "key_id"), list(K.KEY_COLUMNS)
     )
@@ -130,7 +138,7 @@ def run_metrics(
     directory used to store project codes as ids (default: ``kb``'s).
     """
     cuboids = [tuple(sorted(c)) for c in (only if only is not None else spec.cuboids())]
-    done = completed(store, fill_id)
+    done = completed(store, fill_id, spec)
     todo = [c for c in cuboids if c not in done]
     collisions = 0
     if todo:
@@ -144,8 +152,14 @@ def run_metrics(
         sets.unpersist()
         directory = projects if projects is not None else kb.table("projects")
         collisions = grow_dictionaries(store, fill_id, todo, directory)
+        if collisions:
+            raise RuntimeError(f"{collisions} key ids are shared by different keys")
+        lacking = audit(store, fill_id).where("long_rows != long_rows_found").count()
+        if lacking:
+            raise RuntimeError(f"{lacking} cuboids of fill {fill_id} lack rows in {KEYS_LONG}")
         marks = store.spark.createDataFrame(
-            [(fill_id, list(c)) for c in todo], "fill_id int, properties array<int>"
+            [(fill_id, list(c), request_of(spec, c), time.time_ns()) for c in todo],
+            "fill_id int, properties array<int>, request string, at bigint",
         )
         store.append(marks, COMPLETED)
     return RunResult(fill_id, tuple(todo), tuple(c for c in cuboids if c in done), collisions)

@@ -26,3 +26,34 @@ def test_append_and_empty_reads(spark, scratch):
     store.append(like, "keys")
     store.append(like, "keys")
     assert store.read("keys").count() == 2
+
+
+def test_a_lower_threshold_recomputes_the_cells(spark, data_dir, scratch):
+    from dataclasses import replace
+
+    from repcube.model import SHIPPED
+    from repcube.operators.catalog import resolve_latest
+    from repcube.plans import metrics_run as M
+    from repcube.sources.tables import KnowledgeBase
+
+    kb, store = KnowledgeBase(spark, f"{data_dir}/sf0.001"), Store(spark, f"{scratch}/metrics")
+    fill = resolve_latest(kb.table("fills")).fill_id
+    pair = [next(c for c in SHIPPED.cuboids() if len(c) == 2)]
+    counts = []
+    for threshold in (5, 2, 2):
+        M.run_metrics(kb, store, fill, replace(SHIPPED, thresholds={2: threshold}), only=pair)
+        counts.append(M.stored_cells(store, fill).count())
+    assert counts[0] < counts[1] == counts[2]
+    assert M.audit(store, fill).where("long_rows != long_rows_found").count() == 0
+
+
+def test_a_stop_between_the_key_tables_is_made_good(spark, data_dir, scratch):
+    from repcube.plans import metrics_run as M
+
+    root, whole, stopped = f"{data_dir}/sf0.001", Store(spark, f"{scratch}/whole"), Store(spark, f"{scratch}/stopped")
+    M.snapshot_metrics_run(spark, root, whole.root)
+    # The keys are there, their long rows and the marks are not.
+    stopped.append(whole.read(M.KEYS), M.KEYS)
+    M.snapshot_metrics_run(spark, root, stopped.root)
+    for name in (M.KEYS, M.KEYS_LONG):
+        assert stopped.read(name).count() == whole.read(name).count() > 0
