@@ -10,10 +10,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import audits, catalog, cells, hierarchy, ingest, keys, labels, metrics_run, orchestrate, people
+from .plans import audits, catalog, cells, hierarchy, history, ingest, keys, labels, metrics_run, orchestrate, people
 from .plans import publish, retention
 
-MODULES = (cells, metrics_run, people, audits, catalog, keys, hierarchy, labels, ingest, publish, retention, orchestrate)
+MODULES = (cells, metrics_run, people, audits, catalog, keys, hierarchy, labels, ingest, publish, retention, orchestrate, history)
 
 
 def jobs() -> dict:

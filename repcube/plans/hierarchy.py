@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import OCCUPATION
+from ..model import OCCUPATION, SHIPPED, cuboids_up_to
 from ..operators.catalog import resolve_latest
-from ..operators.cube import bias_cells
-from ..operators.dimensions import bridge_pairs, dimension_sets
+from ..operators.cube import bias_cells, threshold_filter
+from ..operators.dimensions import bridge_pairs, dimension_sets, direct_occupation
 from ..operators.hierarchy import ancestor_closure, merge_masks, rollup_one_level, with_ancestors
 from ..session import work_folder
 from ..sources.tables import KnowledgeBase
 from .store import Store
 
+# Stands before an occupation that a person has only through another one.
+INHERITED = "^"
+
 
 def _fill(kb: KnowledgeBase, fill_id: int | None) -> int:
     return resolve_latest(kb.table("fills")).fill_id if fill_id is None else int(fill_id)
@@ -55,6 +58,31 @@ def bias_cube_occupation_rollup(spark: SparkSession, root: str) -> DataFrame:
     return bias_cells(sets, [(OCCUPATION,)])
 
 
+def occupation_cube_with_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The shipped cube with occupation as a fourth dimension that counts parents of held occupations too.
+
+    ``direct_total`` counts those who hold the occupation itself.  A person has
+    each occupation once, either directly or only inherited, so both kinds are
+    counted apart and added up; thresholds apply to the sum.
+    """
+    kb = KnowledgeBase(spark, root)
+    fid = _fill(kb, None)
+    rolled = occupation_rollup(spark, root, fid)
+    name = F.col("occupation").cast("string")
+    marked = F.when(direct_occupation(), name).otherwise(F.concat(F.lit(INHERITED), name))
+    dims = (*SHIPPED.dimensions, OCCUPATION)
+    sets = dimension_sets(kb, [fid], dims, bridges={OCCUPATION: rolled.select("fill_id", "human_id", marked.alias("value"))})
+    cells = bias_cells(sets, cuboids_up_to(dims, SHIPPED.max_size), SHIPPED.populations)
+    place = F.array_position("properties", F.lit(OCCUPATION)).cast("int")
+    inherited = F.when(place > 0, F.get("dim_values", place - 1).startswith(INHERITED)).otherwise(False)
+    values = F.transform("dim_values", lambda v, i: F.when(i + 1 == place, F.ltrim(v, F.lit(INHERITED))).otherwise(v))
+    counted = cells.withColumn("direct", F.when(inherited, 0).otherwise(F.col("total"))).withColumn("dim_values", values)
+    merged = counted.groupBy("fill_id", "population_id", "properties", "bias_value", "dim_values").agg(
+        F.sum("total").alias("total"), F.sum("direct").alias("direct_total")
+    )
+    return merged.where(threshold_filter(SHIPPED.thresholds, F.size("properties"), F.col("total")))
+
+
 def occupation_ancestor_closure(spark: SparkSession, root: str) -> DataFrame:
     """Every ancestor of every occupation per fill, at any depth, with the shortest depth."""
     return ancestor_closure(KnowledgeBase(spark, root).table("occupation_parent"))

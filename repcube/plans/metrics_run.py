@@ -18,6 +18,7 @@ aggregate for all cuboids and populations), then:
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 from typing import Sequence
@@ -29,11 +30,11 @@ from pyspark.sql import functions as F
 from ..functions.ids import cuboid_id, key_id
 from ..model import GENDER, SHIPPED, CubeSpec, Cuboid
 from ..operators import keys as K
-from ..operators.catalog import active_fill_ids, resolve_latest
+from ..operators.catalog import active_fill_ids, by_date, resolve_latest
 from ..operators.cube import bias_cells, coverage
-from ..operators.dimensions import dimension_sets
+from ..operators.dimensions import dimension_flags, dimension_sets, has_flag
 from ..session import work_folder
-from ..sources.tables import KnowledgeBase
+from ..sources.tables import KnowledgeBase, fill_filter
 from .store import Store
 
 CELLS = "cells"
@@ -51,7 +52,6 @@ class RunResult:
     fill_id: int
     computed: tuple[Cuboid, ...]
     skipped: tuple[Cuboid, ...]
-    key_collisions: int
 
 
 def request_of(spec: CubeSpec, cuboid: Cuboid) -> str:
@@ -77,16 +77,25 @@ def stored_coverage(store: Store, fill_id: int) -> DataFrame:
     )
 
 
-def write_cells(store: Store, cells: DataFrame) -> None:
+def partitions(spark: SparkSession, fill_ids: Sequence[int], cuboids: Sequence[Cuboid]) -> list[tuple]:
+    """``(fill_id, cuboid_id)`` of every fill and cuboid."""
+    rows = spark.createDataFrame([(list(c),) for c in cuboids], "properties array<int>")
+    ids = [r[0] for r in rows.select(cuboid_id(F.lit(GENDER), F.col("properties"))).collect()]
+    return [(f, c) for f in fill_ids for c in ids]
+
+
+def write_cells(store: Store, cells: DataFrame, replaced: Sequence[tuple] = ()) -> None:
+    """Replace the cells of the written partitions and of those in ``replaced``."""
     with_ids = cells.select(
         *CELL_OUTPUT,
         cuboid_id(F.lit(GENDER), F.col("properties")).alias("cuboid_id"),
         key_id(F.col("properties"), F.col("bias_value"), F.col("dim_values")).alias("key_id"),
     )
-    store.replace_partitions(with_ids, CELLS, ["fill_id", "cuboid_id"])
+    # Few files per partition, however many tasks counted its cells.
+    store.replace_partitions(with_ids.hint("rebalance", "fill_id", "cuboid_id"), CELLS, ["fill_id", "cuboid_id"], replaced)
 
 
-def grow_dictionaries(store: Store, fill_id: int, cuboids: Sequence[Cuboid], projects: DataFrame) -> int:
+def grow_dictionaries(store: Store, fill_ids: Sequence[int], cuboids: Sequence[Cuboid], projects: DataFrame) -> int:
     """Append new cuboids, new keys and their long rows; return the number of id collisions."""
     spark = store.spark
     cuboid_rows = spark.createDataFrame(
@@ -100,7 +109,7 @@ def grow_dictionaries(store: Store, fill_id: int, cuboids: Sequence[Cuboid], pro
     # One row per cuboid of the run: a bounded side.
     ids = cuboid_rows.select(cuboid_id(F.lit(GENDER), F.col("properties")).alias("cuboid_id"))
     written = (
-        store.read(CELLS).where(F.col("fill_id") == F.lit(fill_id)).join(F.broadcast(ids), "cuboid_id", "left_semi")
+        store.read(CELLS).where(fill_filter(fill_ids)).join(F.broadcast(ids), "cuboid_id", "left_semi")
     )
     return append_new_keys(store, K.cell_keys(written), projects)
 
@@ -140,34 +149,51 @@ def run_metrics(
     cuboids = [tuple(sorted(c)) for c in (only if only is not None else spec.cuboids())]
     done = completed(store, fill_id, spec)
     todo = [c for c in cuboids if c not in done]
-    collisions = 0
     if todo:
-        dims = sorted({d for c in todo for d in c})
-        sets = dimension_sets(kb, [fill_id], dims).persist(StorageLevel.MEMORY_AND_DISK)
-        write_cells(store, bias_cells(sets, todo, spec.populations, spec.thresholds))
-        cov = coverage(sets, todo, spec.populations, fill_id=fill_id).withColumn(
-            "cuboid_id", cuboid_id(F.lit(GENDER), F.col("properties"))
-        )
-        store.replace_partitions(cov, COVERAGE, ["fill_id", "cuboid_id"])
-        sets.unpersist()
-        directory = projects if projects is not None else kb.table("projects")
-        collisions = grow_dictionaries(store, fill_id, todo, directory)
-        if collisions:
-            raise RuntimeError(f"{collisions} key ids are shared by different keys")
-        lacking = audit(store, fill_id).where("long_rows != long_rows_found").count()
-        if lacking:
-            raise RuntimeError(f"{lacking} cuboids of fill {fill_id} lack rows in {KEYS_LONG}")
-        marks = store.spark.createDataFrame(
-            [(fill_id, list(c), request_of(spec, c), time.time_ns()) for c in todo],
-            "fill_id int, properties array<int>, request string, at bigint",
-        )
-        store.append(marks, COMPLETED)
-    return RunResult(fill_id, tuple(todo), tuple(c for c in cuboids if c in done), collisions)
-
-
-def audit(store: Store, fill_id: int) -> DataFrame:
-    """Per cuboid of the fill: stored cells, distinct keys, long rows expected and found."""
-    cells = store.read(CELLS).where(F.col("fill_id") == F.lit(fill_id))
+        compute(kb, store, [fill_id], todo, spec, projects)
+    return RunResult(fill_id, tuple(todo), tuple(c for c in cuboids if c in done))
+
+
+def mark(store: Store, fill_ids: Sequence[int], cuboids: Sequence[Cuboid], requests: Sequence[str]) -> None:
+    rows = [(f, list(c), r, time.time_ns()) for f in fill_ids for c, r in zip(cuboids, requests)]
+    store.append(store.spark.createDataFrame(rows, "fill_id int, properties array<int>, request string, at bigint"), COMPLETED)
+
+
+def compute(
+    kb: KnowledgeBase,
+    store: Store,
+    fill_ids: Sequence[int],
+    cuboids: Sequence[Cuboid],
+    spec: CubeSpec = SHIPPED,
+    projects: DataFrame | None = None,
+) -> None:
+    """Compute and store cuboids of several fills in one pass, whatever the store holds of them."""
+    if store.exists(COMPLETED):
+        # From here on the stored cells answer no earlier request.
+        mark(store, fill_ids, cuboids, ["being written"] * len(cuboids))
+    replaced = partitions(store.spark, fill_ids, cuboids)
+    sets = dimension_sets(kb, fill_ids, sorted({d for c in cuboids for d in c})).persist(StorageLevel.MEMORY_AND_DISK)
+    write_cells(store, bias_cells(sets, cuboids, spec.populations, spec.thresholds), replaced)
+    cov = coverage(sets, cuboids, spec.populations, fill_id=fill_ids[0] if len(fill_ids) == 1 else None)
+    write_coverage(store, cov, replaced)
+    sets.unpersist()
+    collisions = grow_dictionaries(store, fill_ids, cuboids, projects if projects is not None else kb.table("projects"))
+    if collisions:
+        raise RuntimeError(f"{collisions} key ids are shared by different keys")
+    lacking = audit(store, *fill_ids).where("long_rows != long_rows_found").count()
+    if lacking:
+        raise RuntimeError(f"{lacking} cuboids of fills {fill_ids} lack rows in {KEYS_LONG}")
+    mark(store, fill_ids, cuboids, [request_of(spec, c) for c in cuboids])
+
+
+def write_coverage(store: Store, rows: DataFrame, replaced: Sequence[tuple] = ()) -> None:
+    with_ids = rows.withColumn("cuboid_id", cuboid_id(F.lit(GENDER), F.col("properties")))
+    store.replace_partitions(with_ids.hint("rebalance", "fill_id", "cuboid_id"), COVERAGE, ["fill_id", "cuboid_id"], replaced)
+
+
+def audit(store: Store, *fill_ids: int) -> DataFrame:
+    """Per cuboid of the fills: stored cells, distinct keys, long rows expected and found."""
+    cells = store.read(CELLS).where(fill_filter(fill_ids))
     per_cuboid = cells.groupBy("properties").agg(
         F.count("*").alias("cells"), F.count_distinct("key_id").alias("distinct_keys")
     )
@@ -190,12 +216,37 @@ def snapshot_metrics_run(spark: SparkSession, root: str, store_root: str | None
     kb = KnowledgeBase(spark, root)
     store = Store(spark, store_root or work_folder(spark, "metrics"))
     fill = resolve_latest(kb.table("fills"))
-    result = run_metrics(kb, store, fill.fill_id)
-    if result.key_collisions:
-        raise RuntimeError(f"{result.key_collisions} key ids are shared by different keys")
+    run_metrics(kb, store, fill.fill_id)
     return stored_cells(store, fill.fill_id)
 
 
+def metrics_for_chosen_date(
+    spark: SparkSession, root: str, date: dt.date | str = "2021-02-22", store_root: str | None = None
+) -> DataFrame:
+    """The shipped run for the only active or pending fill of a date; its status stays as it is."""
+    kb = KnowledgeBase(spark, root)
+    found = by_date(kb.table("fills"), date).collect()
+    if len(found) != 1:
+        raise LookupError(f"{len(found)} active or pending fills are dated {date}")
+    store = Store(spark, store_root or work_folder(spark, "metrics"))
+    run_metrics(kb, store, int(found[0].fill_id))
+    return stored_cells(store, int(found[0].fill_id))
+
+
+def coverage_by_fill(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Stored coverage of every shipped cuboid for every active fill with person rows, in one pass."""
+    kb = KnowledgeBase(spark, root)
+    store = Store(spark, store_root or work_folder(spark, "coverage"))
+    fills = fills_with_people(kb, active_fill_ids(kb.table("fills")))
+    cuboids = SHIPPED.cuboids()
+    flags = dimension_flags(kb, fills, SHIPPED.dimensions)
+    write_coverage(store, coverage(flags, cuboids, SHIPPED.populations, presence=has_flag), partitions(spark, fills, cuboids))
+    rows = store.read(COVERAGE).where(fill_filter(fills))
+    return rows.join(kb.table("fills").select("fill_id", "fill_date"), "fill_id").select(
+        "fill_id", "fill_date", "population_id", "properties", "entities", "link_total"
+    )
+
+
 def snapshot_coverage_run(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The shipped run's coverage rows, written with the cells and read back."""
     kb = KnowledgeBase(spark, root)
@@ -227,14 +278,15 @@ def write_metrics(spark: SparkSession, root: str, store_root: str | None = None)
 
 
 def backfill_all_fills(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """The shipped cube recomputed for every active fill with person rows in one job."""
+    """The shipped cube recomputed for every active fill with person rows in one pass.
+
+    Cells, coverage, keys and marks are stored as a run of each fill would.
+    """
     kb = KnowledgeBase(spark, root)
     store = Store(spark, store_root or work_folder(spark, "backfill"))
     fills = fills_with_people(kb, active_fill_ids(kb.table("fills")))
-    dims = sorted({d for c in SHIPPED.cuboids() for d in c})
-    sets = dimension_sets(kb, fills, dims)
-    cells = bias_cells(sets, SHIPPED.cuboids(), SHIPPED.populations, SHIPPED.thresholds)
-    return write_fill_cells(store, CELLS, cells)
+    compute(kb, store, fills, SHIPPED.cuboids())
+    return store.read(CELLS).where(fill_filter(fills)).select(*CELL_OUTPUT)
 
 
 def read_metrics(

@@ -2,8 +2,11 @@
 
 Candidates are fills that still have person rows, dated before ``as_of``
 minus ``days``, other than the newest active fill; the ``limit`` oldest (by
-date, then id) are chosen.  Cells, coverage, labels and hierarchy edges are
-never touched, so the published numbers of a purged fill stay readable.
+date, then id) are chosen.  A purge is recorded in the catalog, and from then on
+the fact tables of the store's folder hold no row of the fill: no surviving row
+is read or copied.  The storage of purged fills can then be freed by their
+partition.  Cells, coverage, labels and hierarchy edges are never touched, so
+the published numbers of a purged fill stay readable.
 """
 
 from __future__ import annotations
@@ -13,14 +16,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.catalog import is_purged
 from ..model import FACT_TABLES
-from ..operators.catalog import resolve_latest
+from ..operators.catalog import resolve_latest, with_status
 from ..session import work_folder
-from ..sources.tables import KnowledgeBase, fill_filter
+from ..sources.tables import KnowledgeBase
+from .publish import activate, extend, pending_fill, record_purge
 from .store import Store
 
-PURGES = "purges"
-
 
 def _day(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
@@ -61,23 +64,6 @@ def expired_rows(
     )
 
 
-def purge(kb: KnowledgeBase, store: Store, fill_ids: list[int], deleted_on: dt.date) -> None:
-    """Write the fact tables without the given fills and record the purge per table.
-
-    The stored copies are partitioned by ``fill_id``; only surviving fills'
-    rows are read (the filter reaches the scan) and written.
-    """
-    statuses = []
-    for t in FACT_TABLES:
-        kept = kb.table(t).where(~fill_filter(fill_ids))
-        kept.write.mode("errorifexists").partitionBy("fill_id").parquet(store.path(t))
-        statuses += [(f, t, "ok", deleted_on) for f in fill_ids]
-    store.append(
-        store.spark.createDataFrame(statuses, "fill_id int, table_name string, status string, deleted_date date"),
-        PURGES,
-    )
-
-
 def retention_purge(
     spark: SparkSession,
     root: str,
@@ -87,17 +73,43 @@ def retention_purge(
     store_root: str | None = None,
 ) -> DataFrame:
     """Purge the expired fills' entity and bridge rows; returns the chosen fills and their person rows."""
-    kb = KnowledgeBase(spark, root)
+    store = Store(spark, store_root or work_folder(spark, "retention"))
+    kb = extend(store, root)
     chosen = expired_fills(kb, as_of, days, limit).collect()
-    ids = [r.fill_id for r in chosen]
-    counts = kb.of_fills("humans", ids).groupBy("fill_id").count()
-    report = (
-        spark.createDataFrame([(r.fill_id, r.fill_date) for r in chosen], "fill_id int, fill_date date")
-        .join(counts, "fill_id", "left")
-        .select("fill_id", "fill_date", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("human_rows"))
+    ids = [int(r.fill_id) for r in chosen]
+    counts = {r.fill_id: r["count"] for r in kb.of_fills("humans", ids).groupBy("fill_id").count().collect()}
+    if ids:
+        record_purge(kb.table("fills"), store, ids, _day(as_of))
+    return spark.createDataFrame(
+        [(r.fill_id, r.fill_date, counts.get(r.fill_id, 0)) for r in chosen], "fill_id int, fill_date date, human_rows bigint"
+    )
+
+
+def release_and_retention(
+    spark: SparkSession,
+    root: str,
+    date: dt.date | str = "2021-02-22",
+    as_of: dt.date | str = "2021-04-01",
+    days: int = 90,
+    limit: int = 5,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Activate the pending fill of ``date``, purge expired fills, and return the catalog with the fact rows left.
+
+    Fails and changes nothing unless exactly one pending fill has the date.
+    """
+    store = Store(spark, store_root or work_folder(spark, "release"))
+    kb = extend(store, root)
+    activate(kb.table("fills"), store, pending_fill(kb, _day(date)), overwrite=True)
+    retention_purge(spark, root, as_of, days, limit, store.root)
+    rows = None
+    for t in FACT_TABLES:
+        part = kb.table(t).select(F.col("fill_id").cast("int"))
+        rows = part if rows is None else rows.unionByName(part)
+    fills = with_status(kb.table("fills"))
+    return fills.join(rows.groupBy("fill_id").agg(F.count("*").alias("fact_rows")), "fill_id", "left").select(
+        "fill_id", "fill_date", "status",
+        (F.col("fill_id") == resolve_latest(fills).fill_id).alias("is_latest"),
+        F.coalesce(is_purged(), F.lit(False)).alias("purged"),
+        F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
     )
-    store = Store(spark, store_root or work_folder(spark, "retention"))
-    report_path = store.path("purge_report")
-    report.write.parquet(report_path)
-    purge(kb, store, ids, _day(as_of))
-    return spark.read.parquet(report_path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -39,14 +40,34 @@ class Store:
             return self.read(name)
         return self.spark.createDataFrame([], like.schema)
 
-    def replace_partitions(self, df: DataFrame, name: str, by: Sequence[str]) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
+    def replace_partitions(self, df: DataFrame, name: str, by: Sequence[str], also: Sequence[tuple] = ()) -> None:
+        """Replace the partitions present in ``df``; other partitions stay as they are.
+
+        ``also`` lists partitions (values of ``by``) that ``df`` replaces even
+        where it has no row for them: those end up empty.
+        """
+        before = self._files(name, by, also)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*by)
             .parquet(self.path(name))
         )
+        after = self._files(name, by, also) if before else {}
+        empty = self.spark.createDataFrame([], df.drop(*by).schema)
+        for values, files in before.items():
+            if after.get(values) == files:
+                folder = "/".join(f"{c}={v}" for c, v in zip(by, values))
+                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
+    def _files(self, name: str, by: Sequence[str], partitions: Sequence[tuple]) -> dict[tuple, list[str]]:
+        """The files with rows in some partitions, of which only the names are read."""
+        if not partitions or not self.exists(name):
+            return {}
+        first = F.col(by[0]).isin(sorted({p[0] for p in partitions}))
+        found = self.read(name).where(first).groupBy(*by).agg(F.array_sort(F.collect_set("_metadata.file_name")).alias("files"))
+        wanted = set(partitions)
+        return {key: r.files for r in found.collect() if (key := tuple(r[c] for c in by)) in wanted}
 
     def append(self, df: DataFrame, name: str, by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")

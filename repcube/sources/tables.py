@@ -3,15 +3,29 @@
 Every table lives under ``<root>/<name>.parquet`` (a file or a folder of
 Parquet files, optionally partitioned by ``fill_id``).  Reads are lazy, so
 filters on ``fill_id`` and column selections reach the Parquet scan.
+
+A folder can extend another one that stays read-only: its table ``base`` names
+that folder, its log ``fill_status`` changes the catalog, and its own tables
+add rows.  Every query given such a folder sees both as one, less the facts of
+fills that the log records as purged.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from ..functions.catalog import is_purged
+from ..model import FACT_TABLES
+
+BASE = "base"
+STATUS_LOG = "fill_status"
 
 
 @dataclass(frozen=True)
@@ -22,8 +36,42 @@ class KnowledgeBase:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def own(self, name: str) -> DataFrame | None:
+        """The folder's own table of that name, if it has one."""
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    @cached_property
+    def _extends(self) -> tuple[KnowledgeBase, dt.date | None] | None:
+        link = self.own(BASE)
+        row = link.first() if link is not None else None
+        return (KnowledgeBase(self.spark, row.root), row.until) if row else None
+
+    @property
+    def base(self) -> KnowledgeBase | None:
+        """The knowledge base that this one extends."""
+        return self._extends[0] if self._extends else None
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if not self._extends:
+            return self.spark.read.parquet(self.path(name))
+        base, until = self._extends
+        below = base.table(name)
+        if name == "fills":
+            known = below if until is None else below.where(F.col("fill_date") <= F.lit(until))
+            log = self.own(STATUS_LOG)
+            return known if log is None else with_changes(known, log)
+        if name in FACT_TABLES:
+            purged = [int(r.fill_id) for r in self.table("fills").where(is_purged()).select("fill_id").collect()]
+            below = below.where(~fill_filter(purged)) if purged else below
+        added = self.own(name)
+        if added is None:
+            return below
+        return below.unionByName(added.select(*[c for c in below.columns if c in added.columns]), allowMissingColumns=True)
 
     def of_fills(self, name: str, fill_ids: Iterable[int] | None) -> DataFrame:
         """Rows of ``name`` belonging to the given fills (a pushed-down filter); ``None`` means all."""
@@ -32,6 +80,14 @@ class KnowledgeBase:
         return self.table(name).where(fill_filter(fill_ids))
 
 
+def with_changes(fills: DataFrame, log: DataFrame) -> DataFrame:
+    """The catalog ``fill_id, fill_date, fill_type, detail`` after the changes of a log; the largest ``seq`` wins."""
+    columns = [F.col("fill_id").cast("int"), "fill_date", F.col("fill_type").cast("tinyint"), "detail"]
+    rows = fills.select(*columns, F.lit(0).cast("bigint").alias("seq")).unionByName(log.select(*columns, "seq"))
+    latest = rows.groupBy("fill_id").agg(F.max_by(F.struct("fill_date", "fill_type", "detail"), "seq").alias("last"))
+    return latest.select("fill_id", "last.*")
+
+
 def fill_filter(fill_ids: Iterable[int], column: str = "fill_id") -> Column:
     ids = sorted(set(int(i) for i in fill_ids))
     if not ids:
