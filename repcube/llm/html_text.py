@@ -33,7 +33,7 @@ TAG = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand within a line of text; any other one begins and ends a block.
@@ -49,8 +49,9 @@ ASIDE_WORDS = frozenset(
     "disqus footer header login masthead menu nav navbar navigation newsletter notice pagination popup promo related "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that mark a part as holding the main text whatever else its names say.
-MAIN_WORDS = frozenset("article content entry main post story".split())
+# Words that mark a part as holding the main text whatever else its names say; "main" does so only in a name without
+# aside words, since a main-menu is a menu.
+MAIN_WORDS = frozenset("article content entry post story".split())
 # A class belongs to the template from so many pages on, and from this share of its host's pages.
 LEAST_PAGES, LEAST_SHARE = 3, 0.5
 PAGE = 0
@@ -67,14 +68,17 @@ class Block:
 
 def _kind(name: str, attributes: str, main: bool) -> tuple[bool, bool]:
     """Whether an element holds something else than main text, and whether it is the main element."""
-    words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
     if name in ("html", "body"):
         return False, False
-    if name in ("article", "main") or "main" in words:
-        return bool(words & {"comment", "comments"}), True
+    names = [(m[1].lower(), n) for m in NAMED.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()]
     if name in ASIDE or (name == "header" and not main):
         return True, False
-    return bool(words & ASIDE_WORDS) and not words & MAIN_WORDS, False
+    words = [set(re.split(r"[^a-z]+", n)) for _, n in names]
+    is_main = name in ("article", "main") or ("role", "main") in names
+    if is_main and any(w & {"comment", "comments"} for w in words):
+        return True, True
+    holds_main = (is_main and name != "article") or any(w & MAIN_WORDS or ("main" in w and not w & ASIDE_WORDS) for w in words)
+    return not holds_main and any(w & ASIDE_WORDS for w in words), is_main
 
 
 def read_page(html: str | None) -> tuple[list[Block], Counter]:

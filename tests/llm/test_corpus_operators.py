@@ -166,6 +166,12 @@ def test_page_text(spark):
     assert found[3] == "A 3\n\nx & y z\n\nsame" and found[7] == "own 7" and found[10] == found[11] == "" and len(found) == 13
 
 
+@pytest.mark.parametrize("menu", ["<nav class='main-menu'>{}</nav>", "<div id='main-nav'>{}</div>", "<div class='top main-header'>{}</div>"])
+@pytest.mark.parametrize("body", ["<div>{}</div>", "<article>{}</article>", "<div role='main'>{}</div>", "<div class='main has-sidebar'>{}</div>"])
+def test_main_menu_is_no_main_text(menu, body):
+    assert html_text.main_text(menu.format("<p>Home</p>") + body.format("<p>The story</p>"), set()) == "The story"
+
+
 def labelled(spark, name, marks):
     """Made-up texts of which every third one holds one of the marks, with labels."""
     draw = random.Random(1)
