@@ -2,23 +2,28 @@
 
 The tokens of a page are its tags and text blocks, told apart by where they
 stand. Tokens that occur equally often on the same pages of a host form an
-equivalence class; large classes that reach most of the host's pages nest into
-the template that generated them. What stands between template tokens are the
-slots that hold a page's own data. The main text is what the slots hold, less
-the parts that markup names as menus, adverts, comments and the like. Text
-inside an article element is data even when other pages repeat it, since pages
-can carry copies of one article.
+equivalence class; large classes that reach most of the host's pages, keep the
+same order on all of them and nest form the template that generated them. What
+stands between template tokens are the slots that hold a page's own data. The
+main text is what the slots hold, less the parts that markup names as menus,
+adverts, comments and the like.
+
+Pages can carry copies of one article, whose text is data however often it
+occurs. Pages with the same main text therefore count once, and an article that
+is mostly made of repeated text is taken for an edited copy and kept whole.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -81,13 +86,13 @@ def _kind(name: str, attributes: str, main: bool) -> tuple[bool, bool]:
     return not holds_main and any(w & ASIDE_WORDS for w in words), is_main
 
 
-def read_page(html: str | None) -> tuple[list[Block], Counter]:
-    """The text blocks outside menus, adverts and the like, in page order, and the counts of all tokens."""
+def read_page(html: str | None) -> tuple[list[Block], list[int]]:
+    """The text blocks outside menus, adverts and the like, and all tokens, both in page order."""
     html, at = html or "", 0
     # Open elements: name, position code, aside, main.
     stack: list[tuple[str, int, bool, bool]] = [("", 1, False, False)]
     blocks: list[Block] = []
-    tokens, parts = Counter({PAGE: 1}), []
+    tokens, parts = [PAGE], []
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -95,7 +100,7 @@ def read_page(html: str | None) -> tuple[list[Block], Counter]:
         if text:
             _, place, aside, main = stack[-1]
             token = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), place) >> 1
-            tokens[token] += 1
+            tokens.append(token)
             if not aside:
                 blocks.append(Block(text, token, main))
 
@@ -122,7 +127,7 @@ def read_page(html: str | None) -> tuple[list[Block], Counter]:
             stack.pop()
         _, place, aside, main = stack[-1]
         place = zlib.crc32(name.encode("utf-8", "replace"), place)
-        tokens[place] += 1
+        tokens.append(place)
         if name not in VOID:
             own_aside, own_main = _kind(name, tag["attributes"], main)
             stack.append((name, place, aside or own_aside, main or own_main))
@@ -131,11 +136,69 @@ def read_page(html: str | None) -> tuple[list[Block], Counter]:
     return blocks, tokens
 
 
+def candidates(blocks: list[Block]) -> list[Block]:
+    """The blocks in articles and main elements, or all of them if there are none."""
+    return [b for b in blocks if b.main] or blocks
+
+
 def main_text(html: str | None, template: set[int]) -> str:
     """The page's main text: blocks joined by an empty line; empty if there is none."""
-    blocks, _ = read_page(html)
-    kept = [b.text for b in blocks if b.main] or [b.text for b in blocks if b.token not in template]
-    return "\n\n".join(kept)
+    found = candidates(read_page(html)[0])
+    kept = [b for b in found if b.token not in template]
+    # A copy shares more with other pages than it has of its own, by blocks and by length.
+    if found and found[0].main and 2 * len(kept) < len(found) and 2 * sum(len(b.text) for b in kept) < sum(len(b.text) for b in found):
+        kept = found
+    return "\n\n".join(b.text for b in kept)
+
+
+def out_of_order(places: list[int]) -> set[int]:
+    """The positions of ``places`` outside its longest increasing run of members."""
+    if all(a < b for a, b in zip(places, places[1:])):
+        return set()
+    ends, last, before = [], [], []
+    for k, place in enumerate(places):
+        at = bisect_right(ends, place)
+        ends[at:], last[at:] = [place, *ends[at + 1 :]], [k, *last[at + 1 :]]
+        before.append(last[at - 1] if at else -1)
+    kept, k = set(), last[-1]
+    while k >= 0:
+        kept.add(k)
+        k = before[k]
+    return set(range(len(places))) - kept
+
+
+def misplaced(tokens: list[int], classes: list[list[int]]) -> set[int]:
+    """The tokens of ``classes`` that don't fit a page.
+
+    The k-th occurrences of a class's tokens must follow each other in the
+    order of the class, before any of the next ones. They span a part of the
+    page, and two classes nest if such parts never cross; of two that do, the
+    smaller class doesn't fit.
+    """
+    of = {t: (c, k) for c, members in enumerate(classes) for k, t in enumerate(members)}
+    times: Counter = Counter()
+    found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    for at, token in enumerate(tokens):
+        if token in of:
+            c, k = of[token]
+            found[c].append((times[token] * len(classes[c]) + k, at, token))
+            times[token] += 1
+    wrong = {rows[k][2] for rows in found.values() for k in out_of_order([r[0] for r in rows])}
+    parts = sorted((at, c, place // len(classes[c])) for c, rows in found.items() for place, at, token in rows if token not in wrong)
+    left = Counter((c, turn) for _, c, turn in parts)
+    open_parts: list[tuple[int, int]] = []
+    for _, *part in parts:
+        part = tuple(part)
+        if part in open_parts:
+            while open_parts[-1] != part:
+                crossed = open_parts.pop()
+                wrong.update(classes[min(part[0], crossed[0], key=lambda c: (len(classes[c]), -c))])
+        else:
+            open_parts.append(part)
+        left[part] -= 1
+        if not left[part]:
+            open_parts.pop()
+    return wrong
 
 
 def host_of(url: str = "url") -> Column:
@@ -146,27 +209,58 @@ def host_of(url: str = "url") -> Column:
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: the tokens of each host's template, at most about twice as many as a page has."""
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (host, page, token, times)
-                for host, page, html in zip(batch["host"], batch["page_id"].tolist(), batch["html"])
-                for token, times in read_page(html)[1].items()
-            ]
-            yield pd.DataFrame(rows, columns=["host", "page_id", "token", "times"])
-
-    found = pages.select(host_of().alias("host"), "page_id", "html").mapInPandas(
-        tokens, "host string, page_id long, token long, times int"
-    )
-    # The pages and counts of a token are its occurrence vector; equal vectors have equal signatures.
+            rows = []
+            for host, html in zip(batch["host"], batch["html"]):
+                blocks, tokens = read_page(html)
+                text = "\n\n".join(b.text for b in candidates(blocks))
+                rows.append((host, xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1, np.array(tokens, np.int64).tobytes()))
+            yield pd.DataFrame(rows, columns=["host", "page", "tokens"])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for host, page, packed in zip(batch["host"], batch["page"].tolist(), batch["tokens"]):
+                tokens, first, times = np.unique(np.frombuffer(packed, np.int64), return_index=True, return_counts=True)
+                rows += zip([host] * len(tokens), [page] * len(tokens), tokens.tolist(), times.tolist(), first.tolist())
+            yield pd.DataFrame(rows, columns=["host", "page", "token", "times", "first"])
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, set[int]] = defaultdict(set)
+        for batch in batches:
+            rows = []
+            for host, packed, classes in zip(batch["host"], batch["tokens"], batch["classes"]):
+                new = misplaced(np.frombuffer(packed, np.int64).tolist(), [c.tolist() for c in classes]) - known[host]
+                known[host] |= new
+                rows += [(host, token) for token in new]
+            yield pd.DataFrame(rows, columns=["host", "token"])
+
+    # Pages of a host with the same main text count once.
+    own = pages.select(host_of().alias("host"), "html").mapInPandas(read, "host string, page long, tokens binary")
+    distinct = stored(own.groupBy("host", "page").agg(F.min("tokens").alias("tokens")), "page-tokens")
+    # The pages and counts of a token are its occurrence vector; equal vectors have equal signatures. The first of these pages gives the order.
     vectors = stored(
-        found.groupBy("host", "token").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "times")).alias("signature")),
-        "page-tokens",
+        distinct.mapInPandas(count, "host string, page long, token long, times int, first int")
+        .groupBy("host", "token")
+        .agg(
+            F.count("*").alias("pages"),
+            F.bit_xor(F.xxhash64("page", "times")).alias("signature"),
+            F.min(F.struct("page", "first"))["first"].alias("first"),
+        ),
+        "token-vectors",
     )
     hosts = vectors.where(F.col("token") == PAGE).select("host", F.col("pages").alias("all_pages"))
     common = vectors.join(hosts, "host").where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= F.col("all_pages") * LEAST_SHARE))
-    classes = common.groupBy("host", "signature", "pages").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
-    return stored(classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")), "host-templates")
+
+    def classes(tokens: DataFrame) -> DataFrame:
+        found = tokens.groupBy("host", "signature", "pages").agg(F.sort_array(F.collect_list(F.struct("first", "token")))["token"].alias("tokens"))
+        return found.where(F.size("tokens") > 1).groupBy("host").agg(F.sort_array(F.collect_list("tokens")).alias("classes"))
+
+    common = stored(common.select("host", "signature", "pages", "first", "token"), "common-tokens")
+    wrong = distinct.join(classes(common), "host").mapInPandas(check, "host string, token long").distinct()
+    fitting = classes(common.join(wrong, ["host", "token"], "left_anti"))
+    return stored(fitting.select("host", F.flatten("classes").alias("template")), "host-templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

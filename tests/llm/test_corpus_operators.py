@@ -172,6 +172,24 @@ def test_main_menu_is_no_main_text(menu, body):
     assert html_text.main_text(menu.format("<p>Home</p>") + body.format("<p>The story</p>"), set()) == "The story"
 
 
+def test_template_inside_articles(spark):
+    notice = "<p>Read our paper every day, wherever you are, for less than a coffee</p>"
+    pages = [f"<article><h1>Title {k}</h1><p>own {k}</p>{notice}</article>" for k in range(4)]
+    copied = "".join(f"<p>part {k} of a story that many pages carry</p>" for k in range(5))
+    pages += [f"<nav>{k}</nav><article>{copied}{notice}</article>" for k in range(5)]
+    rows = [(k, "http://h/1", html) for k, html in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[2] == "Title 2\n\nown 2"
+    assert found[6] == "\n\n".join(f"part {k} of a story that many pages carry" for k in range(5))
+
+
+def test_template_classes_keep_order_and_nest():
+    assert html_text.misplaced([1, 2, 9, 3, 1, 2, 3], [[1, 2, 3]]) == set()
+    assert html_text.misplaced([3, 1, 2, 4], [[1, 2, 3, 4]]) == {3}
+    assert html_text.misplaced([1, 7, 8, 2, 7, 8, 3], [[1, 2, 3], [7, 8]]) == set()
+    assert html_text.misplaced([1, 7, 2, 3, 8], [[1, 2, 3], [7, 8]]) == {7, 8}
+
+
 def labelled(spark, name, marks):
     """Made-up texts of which every third one holds one of the marks, with labels."""
     draw = random.Random(1)
