@@ -43,11 +43,11 @@ NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand within a line of text; any other one begins and ends a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that never hold main text.
-ASIDE = frozenset("nav footer aside form head button select dialog menu".split())
+ASIDE = frozenset("nav footer aside head button select label legend dialog menu".split())
 # Words in class, id or role that mark such parts.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
@@ -64,11 +64,15 @@ PAGE = 0
 
 @dataclass
 class Block:
-    """A run of text without a block boundary, its token, and whether it lies in an article or main element."""
+    """A run of text without a block boundary, its token, whether it lies in an article or main element, and its form.
+
+    ``form`` numbers the page's forms from 1; it is 0 outside forms and in an article that a form holds.
+    """
 
     text: str
     token: int
     main: bool
+    form: int
 
 
 def _kind(name: str, attributes: str, main: bool) -> tuple[bool, bool]:
@@ -86,11 +90,20 @@ def _kind(name: str, attributes: str, main: bool) -> tuple[bool, bool]:
     return not holds_main and any(w & ASIDE_WORDS for w in words), is_main
 
 
+def without_forms(blocks: list[Block]) -> list[Block]:
+    """The blocks outside forms, and those of a form that holds most of the text, since some sites put the whole page in one."""
+    sizes: Counter = Counter()
+    for block in blocks:
+        sizes[block.form] += len(block.text)
+    return [b for b in blocks if not b.form or 2 * sizes[b.form] > sizes.total()]
+
+
 def read_page(html: str | None) -> tuple[list[Block], list[int]]:
     """The text blocks outside menus, adverts and the like, and all tokens, both in page order."""
     html, at = html or "", 0
-    # Open elements: name, position code, aside, main.
-    stack: list[tuple[str, int, bool, bool]] = [("", 1, False, False)]
+    # Open elements: name, position code, aside, main, form.
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 1, False, False, 0)]
+    forms = 0
     blocks: list[Block] = []
     tokens, parts = [PAGE], []
 
@@ -98,11 +111,11 @@ def read_page(html: str | None) -> tuple[list[Block], list[int]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, place, aside, main = stack[-1]
+            _, place, aside, main, form = stack[-1]
             token = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), place) >> 1
             tokens.append(token)
             if not aside:
-                blocks.append(Block(text, token, main))
+                blocks.append(Block(text, token, main, form))
 
     def close(name: str) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -125,15 +138,20 @@ def read_page(html: str | None) -> tuple[list[Block], list[int]]:
             continue
         if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == name:
             stack.pop()
-        _, place, aside, main = stack[-1]
+        _, place, aside, main, form = stack[-1]
         place = zlib.crc32(name.encode("utf-8", "replace"), place)
         tokens.append(place)
         if name not in VOID:
             own_aside, own_main = _kind(name, tag["attributes"], main)
-            stack.append((name, place, aside or own_aside, main or own_main))
+            if name == "form":
+                forms += 1
+                form = forms
+            elif own_main:
+                form = 0
+            stack.append((name, place, aside or own_aside, main or own_main, form))
     parts.append(html[at:])
     end_block()
-    return blocks, tokens
+    return without_forms(blocks) if forms else blocks, tokens
 
 
 def candidates(blocks: list[Block]) -> list[Block]:

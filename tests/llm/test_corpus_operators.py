@@ -190,6 +190,14 @@ def test_template_classes_keep_order_and_nest():
     assert html_text.misplaced([1, 7, 2, 3, 8], [[1, 2, 3], [7, 8]]) == {7, 8}
 
 
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
+def test_page_inside_a_form(body):
+    story = body.format("<p>The story</p>")
+    page = f"<form id='aspnetForm'><label>Find</label><select><option>all</select><button>Go</button>{story}</form>"
+    assert html_text.main_text(page, set()) == "The story"
+    assert html_text.main_text(f"{story}<form><p>Reply</p><input></form>", set()) == "The story"
+
+
 def labelled(spark, name, marks):
     """Made-up texts of which every third one holds one of the marks, with labels."""
     draw = random.Random(1)
