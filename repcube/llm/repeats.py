@@ -12,8 +12,9 @@ two documents can be repeats. Those alone are then compared in full:
 3. every document drops what a smaller one holds.
 
 Texts are read in blocks. A key or stretch that several documents of a task
-share is mostly settled inside the task, so a passage that stands in a third
-of all documents loads no other task with all of them.
+share is mostly settled inside the task. What is settled doesn't go where its
+key is compared but is spread evenly, so a passage that stands in a third of
+all documents loads no task with all of them.
 """
 
 from __future__ import annotations
@@ -102,42 +103,54 @@ def _blocks(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, Block]]:
             yield batch.iloc[a:b], Block(batch["doc_id"].to_numpy(np.int64)[a:b], texts[a:b])
 
 
+def settled_group(block: Block, groups: int) -> int:
+    """A group, below zero and so apart from those of keys, for what a block has settled."""
+    return -1 - int(codes(block.ids[:1].astype(np.uint64), groups)[0] >> 32)
+
+
+def key_rows(block: Block, groups: int) -> list[tuple[int, int, bool, bytes, bytes, bytes]]:
+    """``to, group, settled, ids, own, short``: the keys that two documents of the block share, and one document asking for each key."""
+    found = codes(block.keys, groups)
+    order = np.lexsort((block.text, found))
+    found, text = found[order], block.text[order]
+    once = np.ones(len(found), bool)
+    once[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+    found, text = found[once], text[once]
+    _, first, times = np.unique(found, return_index=True, return_counts=True)
+    rows, apart = [], settled_group(block, groups)
+    for settled, some in ((True, np.flatnonzero(np.repeat(times, times) > 1)), (False, first)):
+        group = found[some] >> 32
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(some)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                texts, own = np.unique(text[some[a:b]], return_inverse=True)
+                short = (found[some[a:b]] & 0xFFFFFFFF).astype(np.uint32)
+                to = apart if settled else int(group[a])
+                rows.append((to, int(group[a]), settled, block.ids[texts].tobytes(), own.astype(np.uint32 if len(texts) > 65535 else np.uint16).tobytes(), short.tobytes()))
+    return rows
+
+
 def shared_keys(docs: DataFrame, groups: int) -> DataFrame:
     """``doc_id, code`` for the keys of ``docs`` (doc_id, body) that occur in two documents or more."""
 
     def hand_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in _blocks(batch):
-                found = codes(block.keys, groups)
-                order = np.lexsort((block.text, found))
-                found, text = found[order], block.text[order]
-                once = np.ones(len(found), bool)
-                once[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
-                found, text = found[once], text[once]
-                _, first, times = np.unique(found, return_index=True, return_counts=True)
-                rows = []
-                for settled, some in ((True, np.flatnonzero(np.repeat(times, times) > 1)), (False, first)):
-                    group = found[some] >> 32
-                    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(some)]
-                    for a, b in zip(cuts, cuts[1:]):
-                        if b > a:
-                            texts, own = np.unique(text[some[a:b]], return_inverse=True)
-                            short = (found[some[a:b]] & 0xFFFFFFFF).astype(np.uint32)
-                            rows.append((int(group[a]), settled, block.ids[texts].tobytes(), own.astype(np.uint32 if len(texts) > 65535 else np.uint16).tobytes(), short.tobytes()))
-                yield pd.DataFrame(rows, columns=["to", "settled", "ids", "own", "short"])
+                yield pd.DataFrame(key_rows(block, groups), columns=["to", "group", "settled", "ids", "own", "short"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids = np.concatenate(
             [np.frombuffer(i, np.int64)[np.frombuffer(o, np.uint32 if len(i) > 65535 * 8 else np.uint16)] for i, o in zip(rows["ids"], rows["own"])]
         )
         short = np.frombuffer(b"".join(rows["short"]), np.uint32)
-        settled = np.repeat(rows["settled"].to_numpy(bool), [len(k) // 4 for k in rows["short"]])
+        sizes = [len(k) // 4 for k in rows["short"]]
+        settled, group = np.repeat(rows["settled"].to_numpy(bool), sizes), np.repeat(rows["group"].to_numpy(np.int64), sizes)
         # One document of each block asks for a code, so a code asked for twice is shared.
         asked, times = np.unique(short[~settled], return_counts=True)
         found = settled | np.isin(short, asked[times > 1])
-        return pd.DataFrame({"doc_id": ids[found], "code": (int(rows["to"].iloc[0]) << 32) + short[found].astype(np.int64)})
+        return pd.DataFrame({"doc_id": ids[found], "code": (group[found] << 32) + short[found].astype(np.int64)})
 
-    handed = docs.mapInPandas(hand_in, "to long, settled boolean, ids binary, own binary, short binary")
+    handed = docs.mapInPandas(hand_in, "to long, group long, settled boolean, ids binary, own binary, short binary")
     return handed.groupBy("to").applyInPandas(compare, "doc_id long, code long")
 
 
@@ -177,6 +190,32 @@ def held_before(packed: list[bytes]) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["doc_id", "start", "stop"])
 
 
+def stretch_rows(block: Block, wanted: np.ndarray, holder: dict[bytes, int], groups: int) -> dict[int, list[tuple[int, int, int, bytes | None]]]:
+    """``doc_id, start, stop, stretch`` by group, for the block's stretches with a wanted code.
+
+    ``holder`` has the smallest document so far of each stretch and is brought up to date.
+    """
+    found = codes(block.keys, groups)
+    some = np.flatnonzero(np.isin(found, wanted))
+    text, settled = block.text[some], settled_group(block, groups)
+    rows: dict[int, list] = defaultdict(list)
+    for a, b, doc, begin, group in zip(
+        block.first[some].tolist(),
+        (block.end[some] + LENGTH - 1).tolist(),
+        block.ids[text].tolist(),
+        block.begin[text].tolist(),
+        (found[some] >> 32).tolist(),
+    ):
+        stretch = block.data[a:b]
+        # What a smaller document of the task holds is settled; the smallest ones so far are compared elsewhere.
+        if holder.get(stretch, doc) >= doc:
+            holder[stretch] = doc
+        else:
+            stretch, group = None, settled
+        rows[group].append((doc, a - begin, b - begin, stretch))
+    return rows
+
+
 def repeated_spans(docs: DataFrame, shared: DataFrame, groups: int) -> DataFrame:
     """``doc_id, start, stop``: bytes of ``docs`` to remove; spans can overlap."""
 
@@ -187,24 +226,7 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, groups: int) -> DataFrame
                 if len(holder) > CACHED_STRETCHES:
                     holder.clear()
                 wanted = np.unique(np.concatenate([np.asarray(k, np.int64) for k in part["codes"]]))
-                found = codes(block.keys, groups)
-                some = np.flatnonzero(np.isin(found, wanted))
-                text = block.text[some]
-                rows: dict[int, list] = defaultdict(list)
-                for a, b, doc, begin, group in zip(
-                    block.first[some].tolist(),
-                    (block.end[some] + LENGTH - 1).tolist(),
-                    block.ids[text].tolist(),
-                    block.begin[text].tolist(),
-                    (found[some] >> 32).tolist(),
-                ):
-                    stretch = block.data[a:b]
-                    # What a smaller document of the task holds is settled; the smallest ones so far are compared elsewhere.
-                    if holder.get(stretch, doc) >= doc:
-                        holder[stretch] = doc
-                    else:
-                        stretch = None
-                    rows[group].append((doc, a - begin, b - begin, stretch))
+                rows = stretch_rows(block, wanted, holder, groups)
                 yield pd.DataFrame({"to": list(rows), "packed": list(map(pack_stretches, rows.values()))})
 
     own = shared.groupBy("doc_id").agg(F.collect_set("code").alias("codes"))

@@ -96,6 +96,17 @@ def test_remaining_bytes(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_common_passages_load_no_single_group():
+    passage, groups, keys, spans, holder = " ".join(WORDS).encode(), 64, defaultdict(int), defaultdict(int), {}
+    for first in range(0, 2000, 20):
+        block = repeats.Block(np.arange(first, first + 20), [passage] * 20)
+        for to, _, _, _, own, _ in repeats.key_rows(block, groups):
+            keys[to] += len(own) // 2
+        for to, rows in repeats.stretch_rows(block, repeats.codes(block.keys, groups), holder, groups).items():
+            spans[to] += len(rows)
+    assert max(keys.values()) < 0.1 * sum(keys.values()) and max(spans.values()) < 0.1 * sum(spans.values())
+
+
 def test_packing(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, got, filled = Tokenizer.from_file(path), defaultdict(dict), defaultdict(list)
