@@ -250,12 +250,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, kept`` (the remaining bytes), ``n_bytes, n_removed, n_spans``.
 
     Texts are UTF-8 bytes and null is empty; matches never reach over two
-    documents. An empty table gives an empty result; columns other than
-    ``doc_id`` and ``text`` are ignored. The kept bytes may begin or end within
-    a character.
+    documents. Rows without a doc_id come before or after no other, so they
+    keep their text and take none. An empty table gives an empty result; columns
+    other than ``doc_id`` and ``text`` are ignored. The kept bytes may begin or
+    end within a character.
     """
     # Both joins below need the texts by doc_id; the filter makes their plans alike, so that Spark shuffles the texts once.
-    texts = docs.where("doc_id is not null").select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("body"))
+    body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    texts = docs.where("doc_id is not null").select("doc_id", body.alias("body"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BYTES_PER_GROUP)
     spans = repeated_spans(texts, shared_keys(texts, groups), groups)
@@ -269,4 +271,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc, kept, len(text), len(text) - len(kept), runs))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.join(own, "doc_id", "left").mapInPandas(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    none = F.lit(0).cast("long")
+    unplaced = docs.where("doc_id is null").select(
+        F.col("doc_id").cast("long"), body.alias("kept"), F.octet_length(body).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans")
+    )
+    found = texts.join(own, "doc_id", "left").mapInPandas(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return found.unionByName(unplaced)

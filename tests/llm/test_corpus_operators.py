@@ -96,6 +96,14 @@ def test_remaining_bytes(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_keep_rows_without_id(spark):
+    text = " ".join(WORDS)
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
+    got = [(r["doc_id"], bytes(r["kept"]).decode(), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in repeats.remove_repeats(docs).collect()]
+    n = len(text)
+    assert sorted(got, key=str) == sorted([(None, text, n, 0, 0)] * 2 + [(None, "", 0, 0, 0), (1, text, n, 0, 0), (2, "", n, n, 1)], key=str)
+
+
 def test_common_passages_load_no_single_group():
     passage, groups, keys, spans, holder = " ".join(WORDS).encode(), 64, defaultdict(int), defaultdict(int), {}
     for first in range(0, 2000, 20):
