@@ -2,15 +2,15 @@
 
 One classifier sees only what a text looks like, the other only where it comes
 from. Both start from the labelled documents. In each round, either one labels
-those unlabelled documents that it is most sure of, and the other learns from
-them too. Both are then calibrated on labelled documents that they have not
+those of all unlabelled documents that it is most sure of, and the other learns
+from them too. Both are then calibrated on labelled documents that they have not
 learned from, and their log odds are added up to score every document.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcube.llm.language_id import held_out
+from repcube.llm.tables import stored
 
 # Bytes whose share in a text is a feature: capitals, digits, sentence marks, other marks, beyond ASCII.
 BYTE_GROUPS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~", bytes(range(128, 256))]
@@ -26,6 +27,10 @@ TEXT_FEATURES = 2 * len(BYTE_GROUPS) + 6
 SOURCE_BUCKETS = 64
 METADATA_FEATURES = 2 * SOURCE_BUCKETS + 2
 SURE = 0.95
+# Columns of documents whose text features are stored.
+FEATURES = "doc_id long, source string, lang string, n_chars double, looks array<float>"
+# Words within which a text's variety is counted.
+WINDOW = 50
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -35,7 +40,8 @@ def text_features(text: str | None) -> np.ndarray:
     shares = np.array([counts[list(g)].sum() for g in BYTE_GROUPS])
     words, lines = (text or "").split(), (text or "").split("\n")
     n = max(1, len(words))
-    rest = [len(set(words)) / n, len(set(lines)) / len(lines), len(coded) / n / 10, np.log1p(n) / 10, n / (n + 20), len(set(words[:50])) / min(50, n)]
+    varied = sum(len(set(words[k : k + WINDOW])) for k in range(0, len(words), WINDOW)) / n
+    rest = [len(set(words)) / n, len(set(lines)) / len(lines), len(coded) / n / 10, np.log1p(n) / 10, n / (n + 20), varied]
     return np.concatenate([shares, np.sqrt(shares), rest]).astype(np.float32)
 
 
@@ -81,27 +87,21 @@ def chance(odds: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Two views of a document and their calibrated sum. Without both labels, every score is the known share of good ones."""
 
-    def __init__(self, views: list[np.ndarray], labels: np.ndarray, rounds: int = 4, per_round: int = 200):
-        """``labels`` is 1, 0 or -1 (unlabelled) for the rows of both views."""
-        known = labels >= 0
-        self.share = float(labels[known].mean()) if known.any() else 0.0
+    def __init__(self, views: list[np.ndarray], labels: np.ndarray, surest: Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]], rounds: int = 4):
+        """``labels`` is 1 or 0. From the models of a round, ``surest`` gives the rows and labels that each view learns next."""
+        self.share = float(labels.mean()) if len(labels) else 0.0
         self.views: list[Logistic] = []
-        if len(set(labels[known])) < 2:
+        if len(set(labels)) < 2:
             return
-        spare = known & (np.arange(len(labels)) % 4 == 0)
-        if len(set(labels[spare])) < 2 or len(set(labels[known & ~spare])) < 2:
+        spare = np.arange(len(labels)) % 4 == 0
+        if len(set(labels[spare])) < 2 or len(set(labels[~spare])) < 2:
             spare = np.zeros(len(labels), bool)
-        own = [np.where(spare, -1, labels) for _ in views]
+        own = [(x[~spare], labels[~spare]) for x in views]
         for _ in range(rounds):
-            self.views = [Logistic.fit(x[y >= 0], y[y >= 0]) for x, y in zip(views, own)]
-            for teacher, pupil in ((0, 1), (1, 0)):
-                sure = chance(self.views[teacher].odds(views[teacher]))
-                free = np.flatnonzero((own[pupil] < 0) & ~known)
-                for label, belief in ((1, sure), (0, 1 - sure)):
-                    best = free[np.argsort(-belief[free], kind="stable")[:per_round]]
-                    own[pupil][best[belief[best] >= SURE]] = label
-        self.views = [Logistic.fit(x[y >= 0], y[y >= 0]) for x, y in zip(views, own)]
-        fresh = spare if spare.any() else known
+            new = surest([Logistic.fit(x, y) for x, y in own])
+            own = [(np.vstack([x, more]), np.append(y, given)) for (x, y), (more, given) in zip(own, new)]
+        self.views = [Logistic.fit(x, y) for x, y in own]
+        fresh = spare if spare.any() else ~spare
         odds = np.column_stack([m.odds(x[fresh]) for m, x in zip(self.views, views)])
         self.scales = [Logistic.fit(o[:, None], labels[fresh]) for o in odds.T]
         self.base = np.log(self.share / (1 - self.share))
@@ -115,10 +115,22 @@ class CoTrained:
         return chance(text), chance(meta), chance(text + meta - self.base)
 
 
+def _text_view(texts: pd.Series) -> np.ndarray:
+    return np.array([text_features(t) for t in texts], np.float32).reshape(-1, TEXT_FEATURES)
+
+
+def _metadata_view(batch: pd.DataFrame) -> np.ndarray:
+    rows = batch[["source", "lang", "n_chars"]].astype(object).itertuples(index=False)
+    return np.array([metadata_features(*r) for r in rows], np.float32).reshape(-1, METADATA_FEATURES)
+
+
 def _views(batch: pd.DataFrame) -> list[np.ndarray]:
-    text = [text_features(t) for t in batch["text"]]
-    meta = [metadata_features(*r) for r in batch[["source", "lang", "n_chars"]].astype(object).itertuples(index=False)]
-    return [np.array(text, np.float32).reshape(-1, TEXT_FEATURES), np.array(meta, np.float32).reshape(-1, METADATA_FEATURES)]
+    return [_text_view(batch["text"]), _metadata_view(batch)]
+
+
+def _known_views(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Both views of rows whose text features are stored."""
+    return [np.array(rows["looks"].tolist(), np.float32).reshape(-1, TEXT_FEATURES), _metadata_view(rows)]
 
 
 def _first(rows: DataFrame, many: int, label: Column) -> DataFrame:
@@ -126,22 +138,49 @@ def _first(rows: DataFrame, many: int, label: Column) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(many).select("doc_id", label.cast("int").alias("label"))
 
 
-def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000) -> CoTrained:
-    """Learn from at most ``texts_per_label`` documents of each quality and as many unlabelled ones, none held out."""
-    fields = docs.select("doc_id", "text", "source", "lang", "n_chars")
-    usable = labels.where(~held_out()).where("quality in (0, 1)")
-    chosen = [_first(usable.where(F.col("quality") == y), texts_per_label, F.lit(y)) for y in (0, 1)]
-    others = docs.select("doc_id").where(~held_out()).join(labels.select("doc_id"), "doc_id", "left_anti")
-    sample = chosen[0].union(chosen[1]).union(_first(others, texts_per_label, F.lit(-1)))
+def surest_documents(pool: DataFrame, models: list[Logistic], taken: list[set[int]], many: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rows and labels for each view: the ``many`` documents of ``pool`` that the other view is most sure are good, and as many bad ones.
+
+    ``taken`` has the documents that each view was given before, and is brought up to date.
+    """
+    least = np.log(SURE / (1 - SURE))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            views = _known_views(batch)
+            for pupil in (0, 1):
+                odds = models[1 - pupil].odds(views[1 - pupil])
+                free = ~batch["doc_id"].isin(taken[pupil]).to_numpy()
+                for label, sure in ((1, odds), (0, -odds)):
+                    some = np.flatnonzero(free & (sure >= least))
+                    some = some[np.lexsort((batch["place"].to_numpy()[some], -sure[some]))[:many]]
+                    yield batch.iloc[some].assign(pupil=pupil, label=label, sure=sure[some])
+
+    found = stored(pool.mapInPandas(best, f"{FEATURES}, place long, pupil int, label int, sure double"), "surest-documents")
+    out = []
+    for pupil in (0, 1):
+        sides = [found.where((F.col("pupil") == pupil) & (F.col("label") == y)).orderBy(F.desc("sure"), "place").limit(many) for y in (1, 0)]
+        rows = sides[0].union(sides[1]).toPandas()
+        taken[pupil] |= set(rows["doc_id"].tolist())
+        out.append((_known_views(rows)[pupil], rows["label"].to_numpy(int)))
+    return out
+
+
+def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000, per_round: int = 200) -> CoTrained:
+    """Learn from at most ``texts_per_label`` labelled documents of each quality and the surest of all unlabelled ones, none held out."""
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text, meta = _views(batch)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "text": list(text), "meta": list(meta)})
+            yield batch[["doc_id", "source", "lang", "n_chars"]].assign(looks=list(_text_view(batch["text"])))
 
-    rows = fields.join(F.broadcast(sample), "doc_id").mapInPandas(features, "doc_id long, label int, text array<float>, meta array<float>").orderBy("doc_id").collect()
-    views = [np.array([r[k] for r in rows], np.float32).reshape(len(rows), n) for k, n in (("text", TEXT_FEATURES), ("meta", METADATA_FEATURES))]
-    return CoTrained(views, np.array([r["label"] for r in rows], int))
+    usable = labels.where(~held_out()).where("quality in (0, 1)")
+    chosen = [_first(usable.where(F.col("quality") == y), texts_per_label, F.lit(y)) for y in (0, 1)]
+    fields = docs.where(~held_out()).select("doc_id", "text", "source", "lang", F.col("n_chars").cast("double").alias("n_chars"))
+    known = stored(fields.mapInPandas(features, FEATURES), "text-features")
+    rows = known.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("doc_id").toPandas()
+    pool = stored(known.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("place", F.xxhash64("doc_id")), "unlabelled-documents")
+    taken: list[set[int]] = [set(), set()]
+    return CoTrained(_known_views(rows), rows["label"].to_numpy(int), lambda models: surest_documents(pool, models, taken, per_round))
 
 
 def score_quality(docs: DataFrame, model: CoTrained) -> DataFrame:

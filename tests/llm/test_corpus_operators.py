@@ -240,6 +240,20 @@ def test_quality_on_held_out_texts(spark):
     assert quality.score_quality(docs, quality.train(docs, labels.limit(0))).count() == 301
 
 
+def test_quality_looks_at_whole_texts_and_all_documents(spark):
+    varied = " ".join(f"word{k}" for k in range(50))
+    assert quality.text_features(varied + " again" * 50)[-1] < 0.6 < quality.text_features(varied)[-1]
+    looks = [[float(k)] + [0.0] * (quality.TEXT_FEATURES - 1) for k in range(5000)]
+    pool = spark.createDataFrame([(k, "s", "en", 1.0, x, k) for k, x in enumerate(looks)], f"{quality.FEATURES}, place long").repartition(4)
+    rows = np.array(looks, np.float32)
+    text = quality.Logistic(rows.mean(axis=0), np.ones(quality.TEXT_FEATURES), np.array([0.01] + [0.0] * quality.TEXT_FEATURES))
+    meta = quality.Logistic(np.zeros(quality.METADATA_FEATURES), np.ones(quality.METADATA_FEATURES), np.zeros(quality.METADATA_FEATURES + 1))
+    taken = [set(), set()]
+    for _ in range(2):
+        quality.surest_documents(pool, [text, meta], taken, 1000)
+    assert taken == [set(), {*range(2000), *range(3000, 5000)}]
+
+
 def test_network_gradients():
     draw, net = np.random.default_rng(1), AttentiveGru(3, 4, 5)
     net.weights = {k: v.astype(float) for k, v in net.weights.items()}
