@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repcube.llm import exact_dedup, html_text, language_id, mixing, packing, quality, repeats, simhash, topk, toxicity
+from repcube.llm import (
+    clustering, exact_dedup, html_text, language_id, mixing, packing, quality, recompression, repeats, resampling, simhash, topk, toxicity,
+)
 from repcube.sources.tables import KnowledgeBase
 
 
@@ -64,3 +66,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of documents with smaller ids."""
     found = repeats.remove_repeats(KnowledgeBase(spark, root).table("documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of all documents that is most like the benchmark texts, drawn by importance."""
+    kb = KnowledgeBase(spark, root)
+    return resampling.resample(kb.table("documents"), kb.table("benchmark"), percent=10, least_words=20, longest=1, bucket_count=10_000)
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of documents with smaller ids."""
+    found = recompression.remove_shared_passages(KnowledgeBase(spark, root).table("documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector of 64 components after three rounds with 16 centroids."""
+    return clustering.cluster(KnowledgeBase(spark, root).table("embeddings"), dims=64, clusters=16, rounds=3, scale=64)
