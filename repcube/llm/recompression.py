@@ -9,10 +9,11 @@ symbols except near their ends. A symbol knows how far around it the words
 matter for it; any passage that holds all of these words has the symbol too.
 
 Each window of words is therefore known by a symbol of the highest level inside
-it, and neighbouring windows mostly by the same one. Such a row of windows is a
-stretch, and repeats come to light in three steps:
+it, together with the words that matter for it, and neighbouring windows mostly
+by the same one. Such a row of windows is a stretch, and repeats come to light
+in three steps:
 
-1. only symbols that two documents have can belong to repeats;
+1. only symbols that two documents have, in the same words, can belong to repeats;
 2. of equal stretches around such a symbol, all but those in the smallest
    document are repeats as a whole;
 3. where stretches around one symbol differ, the windows of those that are left
@@ -90,13 +91,13 @@ def levels(words: np.ndarray, rounds: int) -> list[Symbols]:
     return found
 
 
-def window_symbols(words: np.ndarray, starts: np.ndarray, window: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the name of its symbol and a number for the symbol's level and place.
+def window_symbols(words: np.ndarray, starts: np.ndarray, window: int, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window, where the words that matter for its symbol begin and end, and a number for the symbol's level and place.
 
     It is the symbol with the least name of the highest level of which the
     window holds one, so it depends on the window's words alone.
     """
-    name, place = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
+    first, after, place = (np.zeros(len(starts), np.int64) for _ in range(3))
     left = np.arange(len(starts))
     for level, row in reversed(list(enumerate(levels(words, rounds)))):
         begin, end = starts[left], starts[left] + window
@@ -112,12 +113,12 @@ def window_symbols(words: np.ndarray, starts: np.ndarray, window: int, rounds: i
             more, at = more[inside], at[inside]
             less = row.name[at] < row.name[best[more]]
             best[more[less]] = at[less]
-        name[left[held]] = row.name[best]
+        first[left[held]], after[left[held]] = row.first[best], row.last[best] + 1
         place[left[held]] = best * (rounds + 1) + level
         left = left[~held]
         if not len(left):
             break
-    return name, place
+    return first, after, place
 
 
 def run_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -179,13 +180,14 @@ def stretches(docs: DataFrame, window: int, rounds: int) -> DataFrame:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(np.int64)
             for b in blocks(list(batch["body"]), window):
-                name, place = window_symbols(b.words, b.starts, window, rounds)
+                begin, end, place = window_symbols(b.words, b.starts, window, rounds)
                 new = np.flatnonzero((np.diff(place) != 0) | (np.diff(b.starts) != 1)) + 1
-                first, last = np.append(0, new), np.append(new, len(name)) - 1
+                first, last = np.append(0, new), np.append(new, len(place)) - 1
+                name = run_hashes(b.words, begin[first], end[first], 1)
                 whole = run_hashes(b.words, b.starts[first], b.starts[last] + window)
                 shift = b.shift[first]
                 yield pd.DataFrame({
-                    "name": name[first].view(np.int64), "whole": whole.view(np.int64), "doc_id": ids[b.row[first]],
+                    "name": name.view(np.int64), "whole": whole.view(np.int64), "doc_id": ids[b.row[first]],
                     "first": b.starts[first] + shift, "last": b.starts[last] + shift,
                 })
 

@@ -61,8 +61,8 @@ def test_equal_windows_have_equal_symbols():
     for kinds in (2, 5, 1000):
         passage = draw.integers(0, kinds, 300).astype(np.uint64)
         rows = [np.concatenate([draw.integers(0, kinds, n).astype(np.uint64), passage, draw.integers(0, kinds, 50).astype(np.uint64)]) for n in (3, 77)]
-        names = [recompression.window_symbols(r, np.arange(n, n + 251), 50, 6)[0] for r, n in zip(rows, (3, 77))]
-        assert (names[0] == names[1]).all()
+        found = [recompression.window_symbols(r, np.arange(n, n + 251), 50, 6)[:2] for r, n in zip(rows, (3, 77))]
+        assert (found[0][0] - 3 == found[1][0] - 77).all() and (found[0][1] - 3 == found[1][1] - 77).all()
 
 
 def test_a_common_window_asks_once_a_batch():
