@@ -48,15 +48,18 @@ INLINE = frozenset(
 )
 # Elements that never hold main text.
 ASIDE = frozenset("nav footer aside head button select label legend dialog menu".split())
-# Words in class, id or role that mark such parts.
+# What class, id or role call such parts. Only the last word counts, as in "article-footer", after words for any kind of container.
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-    "disqus footer header login masthead menu nav navbar navigation newsletter notice pagination popup promo related "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts alert alerts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
+    "disqus discussion footer login masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted "
+    "promotion related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
-# Words that mark a part as holding the main text whatever else its names say; "main" does so only in a name without
-# aside words, since a main-menu is a menu.
-MAIN_WORDS = frozenset("article content entry post story".split())
+CONTAINER_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form icons inner items left links list outer panel "
+    "posts region right row section signup stories thread top wrap wrapper".split()
+)
+# First words of names that say what a part has or belongs to, not what it is.
+QUALIFIERS = frozenset("category format has hide is no not status tag type with without".split())
 # A class belongs to the template from so many pages on, and from this share of its host's pages.
 LEAST_PAGES, LEAST_SHARE = 3, 0.5
 PAGE = 0
@@ -75,35 +78,50 @@ class Block:
     form: int
 
 
+def names_aside(name: str, main: bool) -> bool:
+    """Whether a class, id or role names a part as something else than main text; a header within it is part of it."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    if len(words) > 1 and words[0] in QUALIFIERS:
+        return False
+    while len(words) > 1 and words[-1] in CONTAINER_WORDS:
+        words.pop()
+    return bool(words) and (words[-1] in ASIDE_WORDS or (words[-1] == "header" and not main))
+
+
 def _kind(name: str, attributes: str, main: bool) -> tuple[bool, bool]:
     """Whether an element holds something else than main text, and whether it is the main element."""
-    if name in ("html", "body"):
+    if name in ("html", "body", "h1"):
         return False, False
-    names = [(m[1].lower(), n) for m in NAMED.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()]
     if name in ASIDE or (name == "header" and not main):
         return True, False
-    words = [set(re.split(r"[^a-z]+", n)) for _, n in names]
+    names = [(m[1].lower(), n) for m in NAMED.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()]
     is_main = name in ("article", "main") or ("role", "main") in names
-    if is_main and any(w & {"comment", "comments"} for w in words):
-        return True, True
-    holds_main = (is_main and name != "article") or any(w & MAIN_WORDS or ("main" in w and not w & ASIDE_WORDS) for w in words)
-    return not holds_main and any(w & ASIDE_WORDS for w in words), is_main
+    if is_main:
+        # Comments are often articles of their own.
+        return any({"comment", "comments"} & set(re.split(r"[^a-z]+", n)) for _, n in names), True
+    # A heading is no header of the site.
+    return any(names_aside(n, main or name in ("h2", "h3", "h4", "h5", "h6")) for _, n in names), False
+
 
+def without_forms(blocks: list[Block], pages: set[int]) -> list[Block]:
+    """The blocks outside forms and in ``pages``, the forms around a whole page; if there are none, a form is the page."""
+    return [b for b in blocks if not b.form or b.form in pages] or blocks
 
-def without_forms(blocks: list[Block]) -> list[Block]:
-    """The blocks outside forms, and those of a form that holds most of the text, since some sites put the whole page in one."""
-    sizes: Counter = Counter()
-    for block in blocks:
-        sizes[block.form] += len(block.text)
-    return [b for b in blocks if not b.form or 2 * sizes[b.form] > sizes.total()]
+
+def without_open_tags(html: str) -> str:
+    """``html`` with each "<" after the last ">" as text, since no tag begins there; only a comment can."""
+    end = html.rfind(">") + 1
+    text, comment, _ = html[end:].partition("<!--")
+    return html[:end] + text.replace("<", "&lt;") + comment
 
 
 def read_page(html: str | None) -> tuple[list[Block], list[int]]:
     """The text blocks outside menus, adverts and the like, and all tokens, both in page order."""
-    html, at = html or "", 0
+    html, at = without_open_tags(html or ""), 0
     # Open elements: name, position code, aside, main, form.
     stack: list[tuple[str, int, bool, bool, int]] = [("", 1, False, False, 0)]
-    forms = 0
+    opened: Counter = Counter()
+    forms, page_forms = 0, set()
     blocks: list[Block] = []
     tokens, parts = [PAGE], []
 
@@ -118,9 +136,10 @@ def read_page(html: str | None) -> tuple[list[Block], list[int]]:
                 blocks.append(Block(text, token, main, form))
 
     def close(name: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] == name:
-                del stack[depth:]
+        while opened[name]:
+            last = stack.pop()[0]
+            opened[last] -= 1
+            if last == name:
                 return
 
     for tag in TAG.finditer(html):
@@ -137,7 +156,7 @@ def read_page(html: str | None) -> tuple[list[Block], list[int]]:
             close(name)
             continue
         if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == name:
-            stack.pop()
+            close(name)
         _, place, aside, main, form = stack[-1]
         place = zlib.crc32(name.encode("utf-8", "replace"), place)
         tokens.append(place)
@@ -146,12 +165,15 @@ def read_page(html: str | None) -> tuple[list[Block], list[int]]:
             if name == "form":
                 forms += 1
                 form = forms
+            elif name == "h1":
+                page_forms.add(form)
             elif own_main:
                 form = 0
             stack.append((name, place, aside or own_aside, main or own_main, form))
+            opened[name] += 1
     parts.append(html[at:])
     end_block()
-    return without_forms(blocks) if forms else blocks, tokens
+    return without_forms(blocks, page_forms) if forms else blocks, tokens
 
 
 def candidates(blocks: list[Block]) -> list[Block]:

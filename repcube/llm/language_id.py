@@ -11,7 +11,6 @@ further, so equal words cost the same everywhere and are scored once.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 ORDER = 3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Words whose code lengths a task remembers, and texts that are scored together.
 CACHED_WORDS, TEXTS_AT_ONCE = 300_000, 256
 
@@ -94,7 +92,7 @@ class LanguageModel:
         """For each text the language with the shortest code, and its share of the probability of all languages."""
         found = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [t if self.languages and t and LETTER.search(t) else "" for t in texts[at : at + TEXTS_AT_ONCE]]
+            some = [t if self.languages and t and any(map(str.isalpha, t)) else "" for t in texts[at : at + TEXTS_AT_ONCE]]
             if len(self._words) > CACHED_WORDS:
                 self._words, self._bits = {}, self._bits[:0]
             split = [t.split() for t in some]
@@ -162,9 +160,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.Series([x for x, _ in shared.value.predict(texts.tolist())], dtype=object)
 
     # Deterministic functions can be run once for the filter and once more for the column.
+    found = max(docs.columns, key=len) + "_found"  # no column has a name of this length
     return (
-        docs.withColumn("_found", predicted.asNondeterministic()("text"))
-        .where(F.col("_found") != UNKNOWN)
-        .withColumn("lang", F.coalesce("lang", "_found"))
-        .drop("_found")
+        docs.withColumn(found, predicted.asNondeterministic()("text"))
+        .where(F.col(found) != UNKNOWN)
+        .withColumn("lang", F.coalesce("lang", found))
+        .drop(found)
     )

@@ -11,12 +11,15 @@ gap. A distributed numbering by length hands every piece its place.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,12 +30,26 @@ CAPACITY = 2048
 # The id that ends every document.
 END = np.zeros(1, "<u4").tobytes()
 ID_BYTES = 4
-# Encoded words that a task remembers, the longest of them, and how many unseen ones are encoded in one call.
+# After so many new words a task forgets those that it hasn't met since the last time; the longest that it remembers, and how many unseen ones are encoded in one call.
 CACHED_WORDS, CACHED_CHARS, ENCODED_AT_ONCE = 300_000, 40, 5_000
+# Printable characters that each version of Unicode files and normalises alike, without "<", with which special tokens begin.
+LATIN = regex.compile("[!-;=-~\u00a1-\u00ac\u00ae-\u024f]+")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
+# How byte-level tokenizers spell the bytes that are no printable Latin-1 characters.
+SPELLED = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def piece_pattern(tokenizer_json: str) -> regex.Pattern | None:
+    """The pattern by which a byte-level tokenizer splits words into pieces that it encodes on their own, if it has one."""
+    steps = (json.loads(tokenizer_json)["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
+        return None if steps[1]["add_prefix_space"] or steps[1]["use_regex"] else regex.compile(steps[0]["pattern"]["Regex"])
+    return None
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit bytes, for tokenizers that drop case and white space.
 
@@ -42,10 +59,27 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.pieces = piece_pattern(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        """Encode unseen words, joined by blanks, and split the ids by the words' positions."""
+        """Put unseen words together from their pieces, of which there are fewer than words, and encode the rest."""
+        known, model, rest = self.known, self.tokenizer.model, []
+        for word in words:
+            if not (self.pieces and LATIN.fullmatch(word)):
+                rest.append(word)
+                continue
+            pieces = self.pieces.findall(word.lower())
+            for piece in pieces:
+                if piece not in known:
+                    ids = [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(SPELLED))]
+                    known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            known[word] = b"".join([known[p] for p in pieces])
+        self.encode_words(rest)
+
+    def encode_words(self, words: list[str]) -> None:
+        """Encode words, joined by blanks, and split the ids by the words' positions."""
         for at in range(0, len(words), ENCODED_AT_ONCE):
             some = words[at : at + ENCODED_AT_ONCE]
             coded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -56,12 +90,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.before, self.known = self.known, {}
         # Lower-casing first makes fewer words. It could make special tokens, and ends words in another sigma than the tokenizer does.
         texts = [t if "<|" in t or "\u03a3" in t else t.lower() for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        self.learn(new)
+        new = {w for words in split for w in words if w not in self.known}
+        old = new & self.before.keys()
+        self.known |= {w: self.before[w] for w in old}
+        self.learn([w for w in new if w not in old])
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
         for word in new:

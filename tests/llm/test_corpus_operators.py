@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -136,6 +137,19 @@ def test_packing(docs, texts, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    """Made-up words of odd characters, in more than one generation of the word memory."""
+    encoder = packing.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    draw = random.Random(1)
+    some = ["".join(draw.choice("aB'sStTreVmlLdD 09_-.,!<|>\t\n\r\x0b\x1c\x7f\x85\xa0\xad\xb2éΣσßİ") for _ in range(draw.randrange(1, 30))) for _ in range(4000)]
+    some += ["<|endoftext|>", "it's IT'S we'LL"] + some[:300]
+    for at in range(0, len(some), 100):
+        if at % 1000 == 0:
+            encoder.before, encoder.known = encoder.known, {}
+        for text, ids in zip(some[at : at + 100], encoder.encode(some[at : at + 100])):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix(docs, texts, empty):
     rows = mixing.mix_report(docs).collect()
     size = {k: len(re.findall(r"[^\x20\x09-\x0D]+", t)) for k, t in texts.items()}
@@ -166,10 +180,12 @@ def test_top_products(spark):
 def test_languages(spark, empty):
     # Made-up training sentences in two languages.
     rows = [(k, ["where the mills stand near the river", "wo die alten Mühlen am Fluss stehen"][k % 2] + f" {k}", ["en", "de"][k % 2]) for k in range(60)]
-    docs = spark.createDataFrame(rows + [(90, None, "en"), (91, "12 !", "en"), (92, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(90, None, "en"), (91, "12 !", "en"), (92, "", None), (93, "\u00bd \u00b2 12 _", None)], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in language_id.identify(docs, language_id.train(docs)).collect()}
     assert all(found[k]["lang_pred"] == lang for k, _, lang in rows)
-    assert {found[k]["lang_pred"] for k in (90, 91, 92)} == {"und"}
+    assert {found[k]["lang_pred"] for k in (90, 91, 92, 93)} == {"und"}
+    kept = language_id.keep_identified(docs.withColumn("_found", F.lit(1)), language_id.train(docs))
+    assert kept.columns == [*docs.columns, "_found"] and kept.where("_found = 1").count() == 60
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
 
 
@@ -217,6 +233,33 @@ def test_page_inside_a_form(body):
     assert html_text.main_text(f"{story}<form><p>Reply</p><input></form>", set()) == "The story"
 
 
+KEPT = [
+    '<h2 class="section-header">{}</h2>', '<div class="page-header"><h1>{}</h1></div>', '<section class="related-work">{}</section>',
+    '<p class="social-history">{}</p>', '<figure class="banner-image"><figcaption>{}</figcaption></figure>', '<div class="post tag-ads">{}</div>',
+]
+DROPPED = [
+    '<div class="post-comments">{}</div>', '<section id="responses">{}</section>', '<div class="entry-sidebar">{}</div>',
+    '<div class="article-footer">{}</div>', '<div class="content ad">{}</div>', '<div class="promoted">{}</div>', '<p class="alert">{}</p>',
+    '<form><p>{}</p><textarea></textarea></form>', '<div class="related-posts">{}</div>', '<ul class="share-buttons"><li>{}</ul>',
+]
+
+
+@pytest.mark.parametrize("markup,stays", [(m, True) for m in KEPT] + [(m, False) for m in DROPPED])
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<div>{}</div>"])
+def test_names_tell_what_a_part_is(page, markup, stays):
+    if page.startswith("<div") and "page-header" in markup:
+        markup = markup.replace("page-header", "page-title")  # outside an article, it is the header of the site
+    found = html_text.main_text(page.format("<p>Story</p>" + markup.format("More text than the story has " * 3)), set())
+    assert found.startswith("Story") and ("More text" in found) == stays
+
+
+@pytest.mark.parametrize("odd", ["<script ", "</b></div>", "<a <", "<p>x</i></section>", "<!-- "])
+def test_time_of_odd_markup_grows_with_its_length(odd):
+    started = time.process_time()
+    html_text.main_text("<div><p>Story</p>" + odd * 30_000, set())
+    assert time.process_time() - started < 3
+
+
 def labelled(spark, name, marks):
     """Made-up texts of which every third one holds one of the marks, with labels."""
     draw = random.Random(1)
