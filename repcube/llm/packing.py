@@ -31,7 +31,7 @@ CAPACITY = 2048
 END = np.zeros(1, "<u4").tobytes()
 ID_BYTES = 4
 # After so many new words a task forgets those that it hasn't met since the last time; the longest that it remembers, and how many unseen ones are encoded in one call.
-CACHED_WORDS, CACHED_CHARS, ENCODED_AT_ONCE = 300_000, 40, 5_000
+CACHED_WORDS, CACHED_CHARS, ENCODED_AT_ONCE = 600_000, 40, 5_000
 # Printable characters that each version of Unicode files and normalises alike, without "<", with which special tokens begin.
 LATIN = regex.compile("[!-;=-~\u00a1-\u00ac\u00ae-\u024f]+")
 
