@@ -42,8 +42,8 @@ def occupation_rollup_job(
     """
     store = Store(spark, store_root or work_folder(spark, "occupation-rollup"))
     rolled = occupation_rollup(spark, root, fill_id)
-    store.replace_partitions(rolled, "human_occupation", ["fill_id"])
     fid = _fill(KnowledgeBase(spark, root), fill_id)
+    store.replace_partitions(rolled, "human_occupation", ["fill_id"], [(fid,)])
     return store.read("human_occupation").where(F.col("fill_id") == fid).select(
         "fill_id", "human_id", "occupation", "superclass"
     )
@@ -114,5 +114,5 @@ def upsert(spark: SparkSession, root: str, store_root: str | None = None) -> Dat
         F.col("fill_id").cast("int"), "human_id", "occupation", "superclass"
     )
     store = Store(spark, store_root or work_folder(spark, "occupation-merge"))
-    store.replace_partitions(merged, "human_occupation", ["fill_id"])
+    store.replace_partitions(merged, "human_occupation", ["fill_id"], [(fid,)])
     return store.read("human_occupation").select("fill_id", "human_id", "occupation", "superclass")

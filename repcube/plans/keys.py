@@ -14,8 +14,8 @@ from ..operators.dimensions import bridge_pairs, dimension_sets
 from ..operators.lookup import by_position, by_predicate, numeric_range
 from ..session import work_folder
 from ..sources.tables import KnowledgeBase
-from .cells import fills_cube, latest_coverage, latest_cells, latest_cube
-from .metrics_run import KEYS, append_new_keys, read_metrics
+from .cells import fills_cube, latest_cells, latest_cube
+from .metrics_run import KEYS, append_new_keys, audit, read_metrics
 from .store import Store
 
 
@@ -27,10 +27,11 @@ def shipped_cells(spark: SparkSession, root: str) -> DataFrame:
 def cuboid_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Stable ids of the shipped run's cuboids (bias property plus sorted dimensions).
 
-    The cuboids are read off the run's coverage rows, which exist for every
-    cuboid even when all of its cells fall under the threshold.
+    The run's settings name its cuboids, also those without any cell that
+    reaches the threshold, so no table is read.
     """
-    return K.cuboid_dictionary(latest_coverage(spark, root, SHIPPED.cuboids()), GENDER)
+    cuboids = spark.createDataFrame([(list(c),) for c in SHIPPED.cuboids()], "properties array<int>")
+    return K.cuboid_dictionary(cuboids, GENDER)
 
 
 def cuboid_long(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +92,14 @@ def new_keys(spark: SparkSession, root: str) -> DataFrame:
     return K.new_keys(K.cell_keys(current), K.cell_keys(earlier))
 
 
-def audit_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per shipped cuboid: cell rows, distinct keys, and the long rows those keys need."""
+def audit_counts(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Per shipped cuboid: cell rows, distinct keys, and the long rows those keys need.
+
+    With a store, its tables are counted as they are for the newest active
+    fill, and ``long_rows_found`` says how many long rows they hold.
+    """
+    if store_root:
+        return audit(Store(spark, store_root), resolve_latest(KnowledgeBase(spark, root).table("fills")).fill_id)
     cells = shipped_cells(spark, root)
     per_cuboid = cells.groupBy("properties").agg(
         F.count("*").alias("cells"),

@@ -84,7 +84,7 @@ def partitions(spark: SparkSession, fill_ids: Sequence[int], cuboids: Sequence[C
     return [(f, c) for f in fill_ids for c in ids]
 
 
-def write_cells(store: Store, cells: DataFrame, replaced: Sequence[tuple] = ()) -> None:
+def write_cells(store: Store, cells: DataFrame, replaced: Sequence[tuple]) -> None:
     """Replace the cells of the written partitions and of those in ``replaced``."""
     with_ids = cells.select(
         *CELL_OUTPUT,
@@ -186,7 +186,7 @@ def compute(
     mark(store, fill_ids, cuboids, [request_of(spec, c) for c in cuboids])
 
 
-def write_coverage(store: Store, rows: DataFrame, replaced: Sequence[tuple] = ()) -> None:
+def write_coverage(store: Store, rows: DataFrame, replaced: Sequence[tuple]) -> None:
     with_ids = rows.withColumn("cuboid_id", cuboid_id(F.lit(GENDER), F.col("properties")))
     store.replace_partitions(with_ids.hint("rebalance", "fill_id", "cuboid_id"), COVERAGE, ["fill_id", "cuboid_id"], replaced)
 
@@ -262,9 +262,9 @@ def fills_with_people(kb: KnowledgeBase, fill_ids: Sequence[int]) -> list[int]:
     return sorted(int(r.fill_id) for r in present)
 
 
-def write_fill_cells(store: Store, name: str, cells: DataFrame) -> DataFrame:
-    """Replace the written fills' partitions of a cell table and read the table back."""
-    store.replace_partitions(cells, name, ["fill_id"])
+def write_fill_cells(store: Store, name: str, cells: DataFrame, fill_ids: Sequence[int]) -> DataFrame:
+    """Replace the fills' partitions of a cell table, also where a fill has no cells left, and read the table back."""
+    store.replace_partitions(cells, name, ["fill_id"], [(f,) for f in fill_ids])
     return store.read(name).select(*CELL_OUTPUT)
 
 
@@ -274,7 +274,7 @@ def write_metrics(spark: SparkSession, root: str, store_root: str | None = None)
     store = Store(spark, store_root or work_folder(spark, "project-cells"))
     fills = fills_with_people(kb, active_fill_ids(kb.table("fills")))
     sets = dimension_sets(kb, fills, [0])
-    return write_fill_cells(store, "project_cells", bias_cells(sets, [(0,)]))
+    return write_fill_cells(store, "project_cells", bias_cells(sets, [(0,)]), fills)
 
 
 def backfill_all_fills(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

@@ -40,20 +40,19 @@ class Store:
             return self.read(name)
         return self.spark.createDataFrame([], like.schema)
 
-    def replace_partitions(self, df: DataFrame, name: str, by: Sequence[str], also: Sequence[tuple] = ()) -> None:
-        """Replace the partitions present in ``df``; other partitions stay as they are.
+    def replace_partitions(self, df: DataFrame, name: str, by: Sequence[str], replaced: Sequence[tuple]) -> None:
+        """Replace the partitions in ``replaced`` (values of ``by``) and those present in ``df``; others stay as they are.
 
-        ``also`` lists partitions (values of ``by``) that ``df`` replaces even
-        where it has no row for them: those end up empty.
+        Replaced partitions for which ``df`` has no row end up empty.
         """
-        before = self._files(name, by, also)
+        before = self._files(name, by, replaced)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*by)
             .parquet(self.path(name))
         )
-        after = self._files(name, by, also) if before else {}
+        after = self._files(name, by, replaced) if before else {}
         empty = self.spark.createDataFrame([], df.drop(*by).schema)
         for values, files in before.items():
             if after.get(values) == files:

@@ -65,13 +65,13 @@ class KnowledgeBase:
             known = below if until is None else below.where(F.col("fill_date") <= F.lit(until))
             log = self.own(STATUS_LOG)
             return known if log is None else with_changes(known, log)
+        added = self.own(name)
+        if added is not None:
+            below = below.unionByName(added.select(*[c for c in below.columns if c in added.columns]), allowMissingColumns=True)
         if name in FACT_TABLES:
             purged = [int(r.fill_id) for r in self.table("fills").where(is_purged()).select("fill_id").collect()]
-            below = below.where(~fill_filter(purged)) if purged else below
-        added = self.own(name)
-        if added is None:
-            return below
-        return below.unionByName(added.select(*[c for c in below.columns if c in added.columns]), allowMissingColumns=True)
+            return below.where(~fill_filter(purged)) if purged else below
+        return below
 
     def of_fills(self, name: str, fill_ids: Iterable[int] | None) -> DataFrame:
         """Rows of ``name`` belonging to the given fills (a pushed-down filter); ``None`` means all."""

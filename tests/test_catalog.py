@@ -57,5 +57,7 @@ def test_publish_registers_then_activates_then_supersedes(spark, scratch):
     activate(df, store, new_id, overwrite=True)
     final = {r.fill_id: r.status for r in catalog_view(df, store).collect()}
     assert final == {1: "active", 2: "superseded", 3: "active"}
+    # A stop between the two changes can't be: both lie in one file.
+    assert store.read("fill_status").where("seq > 1").select("_metadata.file_name").distinct().count() == 1
     order = [(r.fill_id, r.status) for r in C.with_status(store.read("fill_status")).orderBy("seq").collect()]
     assert order == [(3, "pending"), (3, "active"), (2, "superseded")]

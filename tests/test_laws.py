@@ -81,7 +81,8 @@ def test_rewriting_one_fill_replaces_only_its_partition(spark, root, scratch):
     before = rows(written)
     fills = sorted({r[0] for r in before})
     one = spark.read.parquet(store.path("project_cells")).where(F.col("fill_id") == fills[-1])
-    metrics_run.write_fill_cells(store, "project_cells", spark.createDataFrame(one.collect(), one.schema))
+    metrics_run.write_fill_cells(store, "project_cells", spark.createDataFrame(one.collect(), one.schema), fills[-1:])
+    metrics_run.write_fill_cells(store, "project_cells", one.limit(0), [])
     assert rows(store.read("project_cells").select(*metrics_run.CELL_OUTPUT)) == before
 
 

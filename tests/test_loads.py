@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from repcube.plans import catalog, cells, metrics_run, orchestrate, publish, retention
-from repcube.plans.keys import metric_lookup_service
+from repcube.model import FACT_TABLES
+from repcube.plans import catalog, cells, ingest, metrics_run, orchestrate, publish, retention
+from repcube.plans.keys import audit_counts, metric_lookup_service
 from repcube.plans.store import Store
 from repcube.sources.tables import KnowledgeBase
 
@@ -16,8 +17,8 @@ def root(data_dir):
 
 def test_a_partition_without_new_rows_ends_up_empty(spark, scratch):
     store, schema = Store(spark, scratch), "fill_id int, key string, total bigint"
-    store.replace_partitions(spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], schema), "cells", ["fill_id"])
-    store.replace_partitions(spark.createDataFrame([(2, "d", 4)], schema), "cells", ["fill_id"], also=[(1,), (2,)])
+    store.replace_partitions(spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], schema), "cells", ["fill_id"], [])
+    store.replace_partitions(spark.createDataFrame([(2, "d", 4)], schema), "cells", ["fill_id"], [(1,), (2,)])
     assert sorted(tuple(r) for r in store.read("cells").select("fill_id", "key").collect()) == [(2, "d"), (3, "c")]
 
 
@@ -51,6 +52,33 @@ def test_waiting_drops_load_in_order_until_none_is_left(spark, root, scratch):
     assert {r.fill_id for r in newest} == {max(loaded)} and newest[0].total > 0
 
 
+def test_a_loaded_fill_can_be_purged(spark, root, scratch):
+    loaded = {r.fill_id for r in orchestrate.catch_up_waiting_drops(spark, root, store_root=scratch).select("fill_id").distinct().collect()}
+    publish.publish_snapshot(spark, root, "2029-01-01", store_root=scratch)
+    purged = {r.fill_id for r in retention.retention_purge(spark, root, "2029-02-01", limit=100, store_root=scratch).collect()}
+    kb = KnowledgeBase(spark, scratch)
+    assert loaded <= purged and all(kb.of_fills(t, loaded).count() == 0 for t in FACT_TABLES)
+    assert retention.retention_purge(spark, root, "2029-02-01", limit=100, store_root=scratch).count() == 0
+
+
+def test_a_load_without_bad_lines_clears_the_quarantine(spark, scratch):
+    # Made-up lines of two person files.
+    lines = [("csv/a/human.csv", 1, "1,2,1950,3"), ("csv/b/human.csv", 1, "x,2,1950,3")]
+    spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(f"{scratch}/tables/drop_lines.parquet")
+    for folder, bad in (("b", 1), ("a", 0)):
+        ingest.load_snapshot_csv(spark, f"{scratch}/tables", f"csv/{folder}/human.csv", 99, f"{scratch}/store").count()
+        assert Store(spark, f"{scratch}/store").read("quarantine").where("fill_id = 99").count() == bad
+
+
+def test_an_audit_counts_what_the_store_holds(spark, root, scratch):
+    metrics_run.snapshot_metrics_run(spark, root, scratch)
+    columns = ["properties", "cells", "distinct_keys", "long_rows"]
+    stored = audit_counts(spark, root, scratch)
+    assert sorted(stored.select(*columns).collect()) == sorted(audit_counts(spark, root).select(*columns).collect())
+    Store(spark, scratch).append(Store(spark, scratch).read("cells").limit(1).withColumn("key_id", F.lit(-1).cast("bigint")), "cells", ["fill_id", "cuboid_id"])
+    assert audit_counts(spark, root, scratch).where("long_rows != long_rows_found").count() == 1
+
+
 def test_a_backfill_leaves_the_store_fit_for_lookups(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"  # the smallest copy has no cell that the lookup asks for
     metrics_run.snapshot_metrics_run(spark, root, scratch)

@@ -12,10 +12,10 @@ def rows(df):
 def test_replace_touches_only_written_partitions(spark, scratch):
     store = Store(spark, scratch)
     assert not store.exists("cells")
-    store.replace_partitions(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], SCHEMA), "cells", ["fill_id"])
-    store.replace_partitions(spark.createDataFrame([(2, "c", 3)], SCHEMA), "cells", ["fill_id"])
+    store.replace_partitions(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], SCHEMA), "cells", ["fill_id"], [])
+    store.replace_partitions(spark.createDataFrame([(2, "c", 3)], SCHEMA), "cells", ["fill_id"], [(2,)])
     assert rows(store.read("cells")) == [(1, "a", 1), (2, "c", 3)]
-    store.replace_partitions(spark.createDataFrame([(2, "c", 3)], SCHEMA), "cells", ["fill_id"])
+    store.replace_partitions(spark.createDataFrame([(2, "c", 3)], SCHEMA), "cells", ["fill_id"], [(2,)])
     assert rows(store.read("cells")) == [(1, "a", 1), (2, "c", 3)]
 
 
