@@ -42,6 +42,12 @@ def is_purged(detail: Column | str = "detail") -> Column:
     return F.json_object_keys(F.get_json_object(detail, "$.deleted")).isNotNull()
 
 
+def base_fill(detail: Column | str = "detail") -> Column:
+    """The fill whose rows a fill of recent changes changes (``detail.changes_of``); null for full copies."""
+    detail = F.col(detail) if isinstance(detail, str) else detail
+    return F.get_json_object(detail, "$.changes_of").cast("int")
+
+
 def fill_type_name(fill_type: Column | str = "fill_type") -> Column:
     fill_type = F.col(fill_type) if isinstance(fill_type, str) else fill_type
     expr = F.lit(None).cast("string")

@@ -43,8 +43,9 @@ def _stacked(
     fill_ids: Iterable[int] | None,
     bridge_dims: list[int],
     bridges: Mapping[int, DataFrame] | None,
+    people: DataFrame | None = None,
 ) -> DataFrame:
-    stacked = kb.of_fills("humans", fill_ids).select(
+    stacked = (kb.of_fills("humans", fill_ids) if people is None else people).select(
         "fill_id", "qid", *PERSON_COLUMNS, F.lit(True).alias("_person")
     )
     for d in bridge_dims:
@@ -63,17 +64,18 @@ def dimension_sets(
     fill_ids: Iterable[int] | None,
     dimensions: Iterable[int],
     bridges: Mapping[int, DataFrame] | None = None,
+    people: DataFrame | None = None,
 ) -> DataFrame:
     """One row per person of the fills with its merged columns and value sets.
 
     ``bridges`` may replace the stored pairs of a dimension (for example the
     occupations after a roll-up); each replacement has columns
-    ``fill_id, human_id, value``.  Bridge rows of people absent from the person
+    ``fill_id, human_id, value``; ``people`` may replace the stored person rows.  Bridge rows of people absent from the person
     table of the same fill are ignored.
     """
     fill_ids = None if fill_ids is None else list(fill_ids)
     bridge_dims = sorted(d for d in set(dimensions) if DIMENSIONS[d].kind == "bridge")
-    stacked = _stacked(kb, fill_ids, bridge_dims, bridges)
+    stacked = _stacked(kb, fill_ids, bridge_dims, bridges, people)
     aggs = [F.max(c).alias(c) for c in PERSON_COLUMNS]
     aggs += [F.collect_set(f"_v{d}").alias(DIMENSIONS[d].column) for d in bridge_dims]
     aggs.append(F.max("_person").alias("_person"))

@@ -177,7 +177,12 @@ def compute(
     cov = coverage(sets, cuboids, spec.populations, fill_id=fill_ids[0] if len(fill_ids) == 1 else None)
     write_coverage(store, cov, replaced)
     sets.unpersist()
-    collisions = grow_dictionaries(store, fill_ids, cuboids, projects if projects is not None else kb.table("projects"))
+    complete(store, fill_ids, cuboids, spec, projects if projects is not None else kb.table("projects"))
+
+
+def complete(store: Store, fill_ids: Sequence[int], cuboids: Sequence[Cuboid], spec: CubeSpec, projects: DataFrame) -> None:
+    """Enter the keys of written cells in the dictionaries, audit the tables and mark the cuboids as complete."""
+    collisions = grow_dictionaries(store, fill_ids, cuboids, projects)
     if collisions:
         raise RuntimeError(f"{collisions} key ids are shared by different keys")
     lacking = audit(store, *fill_ids).where("long_rows != long_rows_found").count()

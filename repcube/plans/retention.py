@@ -1,7 +1,8 @@
 """Retention: choose expired fills and purge their entity and bridge rows.
 
 Candidates are fills that still have person rows, dated before ``as_of``
-minus ``days``, other than the newest active fill; the ``limit`` oldest (by
+minus ``days``, other than the newest active fill and fills that stored changes
+build on; the ``limit`` oldest (by
 date, then id) are chosen.  A purge is recorded in the catalog, and from then on
 the fact tables of the store's folder hold no row of the fill: no surviving row
 is read or copied.  The storage of purged fills can then be freed by their
@@ -16,11 +17,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.catalog import is_purged
+from ..functions.catalog import base_fill, is_purged
 from ..model import FACT_TABLES
 from ..operators.catalog import resolve_latest, with_status
 from ..session import work_folder
-from ..sources.tables import KnowledgeBase
+from ..sources.tables import KnowledgeBase, fill_filter
 from .publish import activate, extend, pending_fill, record_purge
 from .store import Store
 
@@ -34,7 +35,9 @@ def expired_fills(kb: KnowledgeBase, as_of: dt.date | str, days: int = 90, limit
     fills = kb.table("fills")
     latest = resolve_latest(fills)
     cutoff = F.date_sub(F.lit(_day(as_of)), days)
-    candidates = fills.where((F.col("fill_date") < cutoff) & (F.col("fill_id") != latest.fill_id))
+    # A fill of recent changes is read with the rows of the fill that it changes.
+    needed = {latest.fill_id} | {int(r[0]) for r in fills.where(base_fill().isNotNull() & ~is_purged()).select(base_fill()).collect()}
+    candidates = fills.where((F.col("fill_date") < cutoff) & ~fill_filter(needed))
     ids = [int(r.fill_id) for r in candidates.select("fill_id").collect()]
     # Only the candidates' rows are probed, so the fill filter reaches the scan.
     with_people = kb.of_fills("humans", ids).select("fill_id").distinct()

@@ -8,6 +8,9 @@ A folder can extend another one that stays read-only: its table ``base`` names
 that folder, its log ``fill_status`` changes the catalog, and its own tables
 add rows.  Every query given such a folder sees both as one, less the facts of
 fills that the log records as purged.
+
+A fill of recent changes holds no copy of the facts, only the people who differ
+from another fill, in the table ``person_changes``.  Reading it merges the two.
 """
 
 from __future__ import annotations
@@ -21,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.catalog import is_purged
+from ..functions.catalog import base_fill, is_purged
 from ..model import FACT_TABLES
 
 BASE = "base"
 STATUS_LOG = "fill_status"
+CHANGES = "person_changes"
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,12 @@ class KnowledgeBase:
         if added is not None:
             below = below.unionByName(added.select(*[c for c in below.columns if c in added.columns]), allowMissingColumns=True)
         if name in FACT_TABLES:
-            purged = [int(r.fill_id) for r in self.table("fills").where(is_purged()).select("fill_id").collect()]
+            catalog = self.table("fills").select("fill_id", base_fill().alias("base"), is_purged().alias("purged")).orderBy("fill_id").collect()
+            changes = self.own(CHANGES) if any(r.base for r in catalog) else None
+            for r in catalog:
+                if r.base and changes is not None:
+                    below = below.unionByName(changed_rows(name, below, changes, r.fill_id, r.base), allowMissingColumns=True)
+            purged = [int(r.fill_id) for r in catalog if r.purged]
             return below.where(~fill_filter(purged)) if purged else below
         return below
 
@@ -80,6 +89,26 @@ class KnowledgeBase:
         return self.table(name).where(fill_filter(fill_ids))
 
 
+def changed_rows(name: str, rows: DataFrame, changes: DataFrame, fill_id: int, base: int) -> DataFrame:
+    """The rows of fill ``base`` in a fact table, with changed people's rows replaced, as rows of ``fill_id``.
+
+    The fill id is a literal, so a query for other fills drops this part from its plan.
+    """
+    fill = F.lit(fill_id).cast("int").alias("fill_id")
+    before = rows.where(F.col("fill_id") == F.lit(base)).select(fill, *[c for c in rows.columns if c != "fill_id"])
+    if name == "human_occupation":  # changes don't touch occupations
+        return before
+    mine = changes.where(F.col("fill_id") == F.lit(fill_id))
+    person = "qid" if name == "humans" else "human_id"
+    kept = before.join(mine.select(F.col("qid").alias(person)), person, "left_anti")
+    now = {
+        "humans": ["qid", "gender", "year_of_birth", "year_of_death", "sitelink_count"],
+        "human_country": [F.col("qid").alias("human_id"), F.explode("countries").alias("country")],
+        "human_sitelink": [F.col("qid").alias("human_id"), F.explode("projects").alias("sitelink")],
+    }[name]
+    return kept.unionByName(mine.where("not removed").select(fill, *now))
+
+
 def with_changes(fills: DataFrame, log: DataFrame) -> DataFrame:
     """The catalog ``fill_id, fill_date, fill_type, detail`` after the changes of a log; the largest ``seq`` wins."""
     columns = [F.col("fill_id").cast("int"), "fill_date", F.col("fill_type").cast("tinyint"), "detail"]
