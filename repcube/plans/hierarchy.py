@@ -9,7 +9,7 @@ from ..model import OCCUPATION, SHIPPED, cuboids_up_to
 from ..operators.catalog import resolve_latest
 from ..operators.cube import bias_cells, threshold_filter
 from ..operators.dimensions import bridge_pairs, dimension_sets, direct_occupation
-from ..operators.hierarchy import ancestor_closure, merge_masks, rollup_one_level, with_ancestors
+from ..operators.hierarchy import ancestor_closure, hierarchy_levels, merge_masks, rollup_one_level, with_ancestors
 from ..session import work_folder
 from ..sources.tables import KnowledgeBase
 from .store import Store
@@ -88,6 +88,11 @@ def occupation_ancestor_closure(spark: SparkSession, root: str) -> DataFrame:
     return ancestor_closure(KnowledgeBase(spark, root).table("occupation_parent"))
 
 
+def occupation_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Each fill's occupation hierarchy without cycles: the group and level of every occupation."""
+    return hierarchy_levels(KnowledgeBase(spark, root).table("occupation_parent"))
+
+
 def occupation_counts_full_depth(spark: SparkSession, root: str) -> DataFrame:
     """People by gender and occupation, where an occupation implies all its ancestors."""
     kb = KnowledgeBase(spark, root)
