@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    python -m repcube JOB TABLES OUT [--cores N]
+    python -m repcube JOB TABLES OUT [--set NAME=VALUE ...] [--cores N]
     python -m repcube --list
 """
 
@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
+from typing import Callable
 
 from .plans import audits, catalog, cells, hierarchy, history, ingest, keys, labels, metrics_run, orchestrate, people
-from .plans import publish, retention
+from .plans import projects, publish, reach, recent_changes, retention
 
-MODULES = (cells, metrics_run, people, audits, catalog, keys, hierarchy, labels, ingest, publish, retention, orchestrate, history)
+MODULES = (
+    cells, metrics_run, people, audits, catalog, keys, hierarchy, labels, ingest, publish, retention, orchestrate, history,
+    projects, reach, recent_changes,
+)
 
 
 def jobs() -> dict:
@@ -31,11 +36,27 @@ def jobs() -> dict:
     return found
 
 
+def settings(pairs: list[str], job: Callable) -> dict:
+    """The job's parameters from ``NAME=VALUE`` texts; a value that isn't JSON is taken as text."""
+    known = list(inspect.signature(job).parameters)[2:]
+    found = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if name not in known:
+            raise ValueError(f"{name!r} is none of the job's settings: {', '.join(known) or 'it has none'}")
+        try:
+            found[name] = json.loads(value)
+        except ValueError:
+            found[name] = value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m repcube", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
     parser.add_argument("out", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job, such as date=2021-02-22 or store_root=/shared/store")
     parser.add_argument("--cores", type=int, default=8)
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -47,10 +68,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not (args.tables and args.out):
         parser.error("give a job from --list, a folder of tables and an output folder")
+    try:
+        chosen = settings(args.set, available[args.job])
+    except ValueError as error:
+        parser.error(str(error))
     from .session import local_session
 
     spark = local_session(cores=args.cores)
-    available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    available[args.job](spark, args.tables, **chosen).write.mode("errorifexists").parquet(args.out)
     return 0
 
 
