@@ -13,11 +13,11 @@ import sys
 from typing import Callable
 
 from .plans import audits, catalog, cells, hierarchy, history, ingest, keys, labels, metrics_run, orchestrate, people
-from .plans import projects, publish, reach, recent_changes, retention
+from .plans import projects, publish, reach, recent_changes, retention, stored_people
 
 MODULES = (
     cells, metrics_run, people, audits, catalog, keys, hierarchy, labels, ingest, publish, retention, orchestrate, history,
-    projects, reach, recent_changes,
+    projects, reach, recent_changes, stored_people,
 )
 
 

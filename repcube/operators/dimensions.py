@@ -17,11 +17,16 @@ from typing import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.catalog import is_purged
 from ..model import DIMENSIONS, OCCUPATION, PROJECT
-from ..sources.tables import KnowledgeBase
+from ..sources.tables import KnowledgeBase, fill_filter
 from .persons import PERSON_COLUMNS
 
 
+# One row per person and fill with all value sets, in a folder that extends the knowledge base.
+PERSON_SETS = "person_sets"
+
+
 def direct_occupation(superclass: str = "superclass") -> Column:
     """Occupation rows held directly: level mask null (never rolled up) or with bit 1 set."""
     return F.col(superclass).isNull() | ((F.col(superclass).cast("int").bitwiseAND(F.lit(1))) == 1)
@@ -59,6 +64,17 @@ def _stacked(
     return stacked
 
 
+def stored_sets(kb: KnowledgeBase, fill_ids: Iterable[int] | None) -> DataFrame | None:
+    """The stored value sets of the fills (see ``plans.stored_people``), or None unless all of them are stored."""
+    sets = kb.own(PERSON_SETS) if fill_ids is not None else None
+    if sets is None:
+        return None
+    mine = sets.where(fill_filter(fill_ids))
+    stored = {int(r.fill_id) for r in mine.select("fill_id").distinct().collect()}
+    purged = {int(r.fill_id) for r in kb.table("fills").where(is_purged()).select("fill_id").collect()}
+    return mine if stored and stored == set(fill_ids) - purged and not purged & set(fill_ids) else None
+
+
 def dimension_sets(
     kb: KnowledgeBase,
     fill_ids: Iterable[int] | None,
@@ -75,6 +91,9 @@ def dimension_sets(
     """
     fill_ids = None if fill_ids is None else list(fill_ids)
     bridge_dims = sorted(d for d in set(dimensions) if DIMENSIONS[d].kind == "bridge")
+    stored = stored_sets(kb, fill_ids) if people is None and not bridges else None
+    if stored is not None:
+        return stored.select("fill_id", "qid", *PERSON_COLUMNS, *[DIMENSIONS[d].column for d in bridge_dims])
     stacked = _stacked(kb, fill_ids, bridge_dims, bridges, people)
     aggs = [F.max(c).alias(c) for c in PERSON_COLUMNS]
     aggs += [F.collect_set(f"_v{d}").alias(DIMENSIONS[d].column) for d in bridge_dims]
@@ -96,6 +115,10 @@ def dimension_flags(
     """
     fill_ids = None if fill_ids is None else list(fill_ids)
     bridge_dims = sorted(d for d in set(dimensions) if DIMENSIONS[d].kind == "bridge")
+    stored = stored_sets(kb, fill_ids) if not bridges else None
+    if stored is not None:
+        flags = [(F.size(DIMENSIONS[d].column) > 0).alias(f"has_{DIMENSIONS[d].column}") for d in bridge_dims]
+        return stored.select("fill_id", "qid", *PERSON_COLUMNS, *flags)
     stacked = _stacked(kb, fill_ids, bridge_dims, bridges)
     aggs = [F.max(c).alias(c) for c in PERSON_COLUMNS]
     aggs += [(F.count(f"_v{d}") > 0).alias(f"has_{DIMENSIONS[d].column}") for d in bridge_dims]
