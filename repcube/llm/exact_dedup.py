@@ -82,8 +82,9 @@ def build_index(docs: DataFrame, buckets_per_task: int = 8) -> tuple[DataFrame,
 def exact_groups(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
-    Of equal texts the row with the largest doc_id stays. Null and empty texts
-    are equal to each other. An empty table gives an empty result; columns
+    Of equal texts the row with the largest doc_id stays; rows that repeat a
+    document stay or go together and count once each. Null and empty texts are
+    equal to each other. An empty table gives an empty result; columns
     other than ``doc_id`` and ``text`` are ignored.
     """
     entries, chains = build_index(docs)
@@ -98,6 +99,6 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, columns unchanged."""
+    """``docs`` with one document of each group of equal texts, columns unchanged; a row that repeats it stays too."""
     dropped = stored(exact_groups(docs).where("not kept").select(F.col("doc_id").alias("_doc_id")), "exact-copies")
     return docs.join(dropped, docs["doc_id"] == dropped["_doc_id"], "left_anti")

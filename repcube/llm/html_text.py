@@ -309,8 +309,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one
     blank, and blocks are joined by two line breaks. Null and empty pages give
     an empty text; pages without a host share a template; hosts with fewer
-    than three pages have none, and only markup tells their parts apart. An
-    empty table gives an empty result; columns other than ``page_id``, ``url``
+    than three pages have none, and only markup tells their parts apart. Repeated
+    rows get the same result each and count as one page of the template. An empty table gives an empty result; columns other than ``page_id``, ``url``
     and ``html`` are ignored.
     """
     own = pages.select("page_id", "url", "html", host_of().alias("host"))

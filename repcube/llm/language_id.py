@@ -133,7 +133,8 @@ def train(docs: DataFrame, texts_per_language: int = 300) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``doc_id, held_out, lang_pred, score``.
 
-    ``und`` with score 0 if the text is null or has no letter. Columns other
+    ``und`` with score 0 if the text is null or has no letter. Repeated rows get
+    the same result each; an empty table gives an empty result. Columns other
     than ``doc_id`` and ``text`` are never looked at.
     """
 

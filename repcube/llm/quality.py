@@ -87,9 +87,12 @@ def chance(odds: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Two views of a document and their calibrated sum. Without both labels, every score is the known share of good ones."""
 
-    def __init__(self, views: list[np.ndarray], labels: np.ndarray, surest: Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]], rounds: int = 4):
-        """``labels`` is 1 or 0. From the models of a round, ``surest`` gives the rows and labels that each view learns next."""
-        self.share = float(labels.mean()) if len(labels) else 0.0
+    def __init__(self, views: list[np.ndarray], labels: np.ndarray, surest: Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]], share: float, rounds: int = 4):
+        """``labels`` is 1 or 0, and ``share`` the share of good ones among all labelled documents, of which these can be an uneven sample.
+
+        From the models of a round, ``surest`` gives the rows and labels that each view learns next.
+        """
+        self.share = share
         self.views: list[Logistic] = []
         if len(set(labels)) < 2:
             return
@@ -104,15 +107,16 @@ class CoTrained:
         fresh = spare if spare.any() else ~spare
         odds = np.column_stack([m.odds(x[fresh]) for m, x in zip(self.views, views)])
         self.scales = [Logistic.fit(o[:, None], labels[fresh]) for o in odds.T]
-        self.base = np.log(self.share / (1 - self.share))
+        self.base = np.log(labels.mean() / (1 - labels.mean()))
+        self.shift = np.log(share / (1 - share)) - self.base
 
     def scores(self, views: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chances of good quality by text, by metadata and by both."""
         if not self.views:
             return (np.full(len(views[0]), self.share),) * 3
         text, meta = (s.odds(m.odds(x)[:, None]) for s, m, x in zip(self.scales, self.views, views))
-        # Each view's odds hold the share of good documents once.
-        return chance(text), chance(meta), chance(text + meta - self.base)
+        # Each view's odds hold the sample's share of good documents once.
+        return chance(text + self.shift), chance(meta + self.shift), chance(text + meta - self.base + self.shift)
 
 
 def _text_view(texts: pd.Series) -> np.ndarray:
@@ -174,19 +178,22 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000, per_r
             yield batch[["doc_id", "source", "lang", "n_chars"]].assign(looks=list(_text_view(batch["text"])))
 
     usable = labels.where(~held_out()).where("quality in (0, 1)")
+    counts = {r["quality"]: r["count"] for r in usable.groupBy(F.col("quality").cast("int").alias("quality")).count().collect()}
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
     chosen = [_first(usable.where(F.col("quality") == y), texts_per_label, F.lit(y)) for y in (0, 1)]
     fields = docs.where(~held_out()).select("doc_id", "text", "source", "lang", F.col("n_chars").cast("double").alias("n_chars"))
     known = stored(fields.mapInPandas(features, FEATURES), "text-features")
     rows = known.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("doc_id").toPandas()
     pool = stored(known.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("place", F.xxhash64("doc_id")), "unlabelled-documents")
     taken: list[set[int]] = [set(), set()]
-    return CoTrained(_known_views(rows), rows["label"].to_numpy(int), lambda models: surest_documents(pool, models, taken, per_round))
+    return CoTrained(_known_views(rows), rows["label"].to_numpy(int), lambda models: surest_documents(pool, models, taken, per_round), share)
 
 
 def score_quality(docs: DataFrame, model: CoTrained) -> DataFrame:
     """Per document: ``doc_id, held_out, text_score, metadata_score, score, kept`` (score of 0.5 or more).
 
-    Null and empty texts and null metadata are values like any other. An empty
+    Null and empty texts and null metadata are values like any other, and
+    repeated rows get the same result each. An empty
     table gives an empty result. Columns other than ``doc_id``, ``text``,
     ``source``, ``lang`` and ``n_chars`` are ignored.
     """

@@ -119,7 +119,7 @@ def simhash_groups(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFram
     Fingerprints are linked when they differ in at most ``radius`` bits (up to
     7); component_id is the smallest doc_id reachable over links, the
     document's own included. Texts with fewer words than a shingle count as
-    one shingle; null texts and texts without words have fingerprint zero and
+    one shingle; rows that repeat a document get the same result; null texts and texts without words have fingerprint zero and
     are linked like any other. An empty table gives an empty result; columns
     other than ``doc_id`` and ``text`` are ignored.
     """
