@@ -6,6 +6,10 @@ of a product into the leading components: the partial sum over those plus the
 Cauchy-Schwarz bound of the rest is an upper bound of the score. Only vectors
 whose bound reaches the score that a query already has at rank k are computed
 in full, so results are exact whatever the data.
+
+The longest vectors are searched first, for all queries. What a query has at
+rank k after them rules out whole blocks of shorter vectors, which it then
+never meets.
 """
 
 from __future__ import annotations
@@ -73,16 +77,15 @@ def rotation(vector_blocks: DataFrame, dims: int) -> np.ndarray:
     return np.linalg.eigh(gram.reshape(dims, dims))[1][:, ::-1]
 
 
-def search_block(query_ids, queries, ids, rows, axes, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``k`` of one block for each query as (query positions, vector ids, scores).
+def search_block(query_ids, queries, ids, rows, axes, k: int, beat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best ``k`` of one block for each query as (query positions, vector ids, scores), less those below the scores in ``beat``.
 
-    Rows come by descending length. Equal scores go to the smaller id; a row with the query's own id is left out.
+    ``beat`` is raised to the score at rank k. Rows come by descending length. Equal scores go to the smaller id; a row with the query's own id is left out.
     """
     lead = max(1, int(len(axes) * LEADING))
     turned_q, turned_x = queries @ axes, rows @ axes
     rest_q, rest_x = (np.sqrt((t[:, lead:] ** 2).sum(axis=1)) for t in (turned_q, turned_x))
     length_q, length_x = (np.sqrt((t**2).sum(axis=1)) for t in (queries, rows))
-    beat = np.full(len(queries), -np.inf)
     best = tuple(np.zeros(0, np.int64) for _ in range(3))
     for at in range(0, len(rows), STEP_ROWS):
         step = slice(at, at + STEP_ROWS)
@@ -100,11 +103,44 @@ def search_block(query_ids, queries, ids, rows, axes, k: int) -> tuple[np.ndarra
         order = np.lexsort((found, -score, q))
         q, found, score = q[order], found[order], score[order]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
-        beat[q[rank == k - 1]] = score[rank == k - 1]
+        last = rank == k - 1
+        beat[q[last]] = np.maximum(beat[q[last]], score[last])
         best = tuple(a[rank < k] for a in (q, found, score))
     return best
 
 
+def with_scores_to_beat(queries: DataFrame, longest: tuple[bytes, bytes], axes: np.ndarray, k: int) -> DataFrame:
+    """Query blocks with the score that each query has at rank k among the longest vectors (``beat``).
+
+    ``reach`` is the length from which on a vector can still beat one of them.
+    """
+    dims = len(axes)
+    shared = queries.sparkSession.sparkContext.broadcast(longest)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, rows = np.frombuffer(shared.value[0], np.int64), np.frombuffer(shared.value[1]).reshape(-1, dims)
+        for batch in batches:
+            found = []
+            for packed, data in zip(batch["ids"], batch["rows"]):
+                own, turned = np.frombuffer(packed, np.int64), np.frombuffer(data).reshape(-1, dims)
+                beat = np.full(len(own), -np.inf)
+                search_block(own, turned, ids, rows, axes, k, beat)
+                length = np.sqrt((turned**2).sum(axis=1))
+                reach = np.where(length > 0, (beat - 0.5) / np.maximum(length, 1), -np.inf)
+                found.append((beat.tobytes(), float(reach.min())))
+            yield batch.assign(beat=[b for b, _ in found], reach=[r for _, r in found])
+
+    return stored(queries.select("block", "ids", "rows").mapInPandas(search, "block long, ids binary, rows binary, beat binary, reach double"), "query-blocks")
+
+
+def open_cells(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``q, c``: the query and candidate blocks that have to meet."""
+    last = max(0, candidates.count() - 1)
+    every = queries.select(F.col("block").alias("q"), "reach", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("c"))
+    lengths = candidates.select(F.col("block").alias("c"), "longest")
+    return every.join(lengths, "c").where("longest > reach").select("q", "c")
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int, scale: float = 64) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``k`` largest inner products with all other vectors.
 
@@ -118,13 +154,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: float = 64
     dims = max(1, rows.agg(F.max(F.size("row"))).first()[0] or 1)
     candidates, queries = blocks(rows, dims), blocks(rows.where(is_query), dims)
     axes = rotation(candidates, dims)
-    # Every query block meets every candidate block in a cell of its own.
-    n_candidates, n_queries = candidates.count(), queries.count()
-    cells = queries.select(
-        F.col("block").alias("q"), F.col("ids").alias("query_ids"), F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(max(0, n_candidates - 1)))).alias("c")
-    ).join(
-        candidates.select(F.explode(F.sequence(F.lit(0), F.lit(max(0, n_queries - 1)))).alias("q"), F.col("block").cast("int").alias("c"), "ids", "rows"),
-        ["q", "c"],
+    longest = candidates.where("block = 0").select("ids", "rows").first() or (b"", b"")
+    queries = with_scores_to_beat(queries, (bytes(longest[0]), bytes(longest[1])), axes, k)
+    # Each query block meets each candidate block that can improve it in a cell of its own.
+    meeting = stored(open_cells(queries, candidates), "block-pairs")
+    cells = meeting.join(queries.select(F.col("block").alias("q"), F.col("ids").alias("query_ids"), F.col("rows").alias("queries"), "beat"), "q").join(
+        meeting.join(candidates.select(F.col("block").alias("c"), "ids", "rows"), "c"), ["q", "c"]
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,13 +167,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: float = 64
             for cell in batch.itertuples():
                 query_ids, ids = np.frombuffer(cell.query_ids, np.int64), np.frombuffer(cell.ids, np.int64)
                 q, found, score = search_block(
-                    query_ids, np.frombuffer(cell.queries).reshape(-1, dims), ids, np.frombuffer(cell.rows).reshape(-1, dims), axes, k
+                    query_ids, np.frombuffer(cell.queries).reshape(-1, dims), ids, np.frombuffer(cell.rows).reshape(-1, dims), axes, k,
+                    np.frombuffer(cell.beat).copy(),
                 )
                 yield pd.DataFrame({"query_id": query_ids[q], "vec_id": found, "score": score})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return (
-        cells.select("query_ids", "queries", "ids", "rows")
+        cells.select("query_ids", "queries", "beat", "ids", "rows")
         .mapInPandas(search, "query_id long, vec_id long, score long")
         .withColumn("rank", rank)
         .where(F.col("rank") <= k)

@@ -177,6 +177,21 @@ def test_top_products(spark):
     assert topk.top_products(vectors.limit(0), F.lit(True), k=5).count() == 0
 
 
+def test_long_vectors_rule_out_blocks_of_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
+    met, cells = [], topk.open_cells
+    monkeypatch.setattr(topk, "open_cells", lambda q, c: (found := cells(q, c), met.append((found.count(), q.count() * c.count())))[0])
+    draw = np.random.default_rng(5)
+    data = {k: np.floor(64 * (v := draw.normal(size=6) * 0.8 ** (k // 8))).astype(int) for k in range(400)}
+    vectors = spark.createDataFrame([(k, (v / 64).tolist()) for k, v in data.items()], "vec_id long, embedding array<double>").repartition(3)
+    want = set()
+    for q in range(0, 100, 5):
+        best = sorted((-int(data[q] @ v), k) for k, v in data.items() if k != q)[:4]
+        want |= {(q, n + 1, k, -s) for n, (s, k) in enumerate(best)}
+    assert {tuple(r) for r in topk.top_products(vectors, F.expr("vec_id % 5 = 0 and vec_id < 100"), k=4).collect()} == want
+    assert met[0][0] < met[0][1] / 2
+
+
 def test_languages(spark, empty):
     # Made-up training sentences in two languages.
     rows = [(k, ["where the mills stand near the river", "wo die alten Mühlen am Fluss stehen"][k % 2] + f" {k}", ["en", "de"][k % 2]) for k in range(60)]
