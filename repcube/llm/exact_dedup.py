@@ -1,24 +1,28 @@
 """Exact deduplication over an extendible-hash index kept in shared files.
 
-Texts are equal when identical after lower-casing A to Z. Every document gets
-an index entry with a 64-bit key. A directory over the leading key bits
-doubles until no bucket holds more distinct keys than its capacity, so that
-the tasks which own buckets get similar key ranges. Texts with the same key
-form a chain and are told apart by their bytes. Copies are merged before they
-are shuffled, so a text that makes up a third of all rows loads no task.
+Texts are equal when identical after lower-casing A to Z. Every document has a
+64-bit key. A directory over the leading key bits doubles until no bucket
+holds more distinct keys than its capacity; a bucket is thus a range of keys.
+The tasks that own the buckets read the texts in them: texts with the same key
+form a chain and are told apart by their bytes. Texts with so many copies that
+they would load one owner are merged before they are shuffled.
 """
 
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repcube.llm.tables import stored
 
-# Leading key bits that the directory can use at most; it then has 4096 slots.
-MOST_BITS = 12
+KEY_BITS = 64
+BUCKETS_PER_TASK = 8
+# Buckets of fewer distinct keys than this aren't worth splitting.
+LEAST_CAPACITY = 1000
+# A text is common if it has more than this part of what one task owns.
+COMMON_PART = 1 / 20
 
 
 def normalised(text: str = "text") -> Column:
@@ -28,55 +32,77 @@ def normalised(text: str = "text") -> Column:
     return F.when(only_ascii, F.lower(col)).otherwise(F.translate(col, ascii_uppercase, ascii_lowercase))
 
 
-def directory(counts: dict[int, int], capacity: int, most_bits: int = MOST_BITS) -> list[int]:
-    """The bucket of each of the ``2 ** most_bits`` slots.
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, key, body``: every document with its normalised text and that text's key."""
+    texts = docs.select("doc_id", normalised().alias("body"))
+    return texts.select("doc_id", F.xxhash64("body").alias("key"), "body")
+
+
+def slot_of(bits: int) -> Column:
+    """The directory slot of a key: its ``bits`` leading bits."""
+    return F.shiftrightunsigned("key", KEY_BITS - bits)
+
 
-    ``counts`` holds the keys of each slot. All slots start in one bucket; a
-    bucket with more than ``capacity`` keys splits in two by its next key bit
-    (the directory doubles where it has no slot for that bit yet), until it
-    fits or no bit is left.
+def directory(keys: DataFrame, capacity: int) -> tuple[int, DataFrame]:
+    """The directory's depth in bits, and its table: ``slot, bucket`` for every slot in use.
+
+    ``keys`` has a row for each distinct key. The directory doubles until no
+    slot has more than ``capacity`` keys. Slots then share the largest bucket
+    that isn't overfull; a bucket is named after its first slot.
     """
-    buckets, to_do = [0] * (1 << most_bits), [(0, 1 << most_bits)]
-    while to_do:
-        first, end = to_do.pop()
-        if end - first > 1 and sum(counts.get(s, 0) for s in range(first, end)) > capacity:
-            middle = (first + end) // 2
-            to_do += [(first, middle), (middle, end)]
-        else:
-            buckets[first:end] = [first] * (end - first)
-    return buckets
-
-
-def build_index(docs: DataFrame, buckets_per_task: int = 8) -> tuple[DataFrame, DataFrame]:
-    """The stored index: its entries and its chains.
-
-    Entries have a row for each document: ``doc_id, key, text_sha256``.
-    Chains have a row for each distinct text: ``bucket, key, text_sha256,
-    keep_id`` (largest doc_id) and ``group_size``.
+    bits = min(KEY_BITS - 1, max(1, keys.count() // capacity).bit_length() + 2)
+    slots = keys.groupBy(slot_of(bits).alias("slot")).agg(F.count("*").alias("held"))
+    while bits < KEY_BITS - 1 and (slots.agg(F.max("held")).first()[0] or 0) > capacity:
+        bits += 1
+        slots = keys.groupBy(slot_of(bits).alias("slot")).agg(F.count("*").alias("held"))
+    depths = slots.select("*", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    depths = depths.withColumn("bucket", F.expr(f"shiftleft(shiftright(slot, {bits} - depth), {bits} - depth)"))
+    fitting = depths.groupBy("depth", "bucket").agg(F.sum("held").alias("keys")).where((F.col("keys") <= capacity) | (F.col("depth") == bits))
+    # Both sides have a few rows for each bucket, and there are some buckets for each task.
+    table = depths.join(F.broadcast(fitting), ["depth", "bucket"]).groupBy("slot").agg(F.min_by("bucket", "depth").alias("bucket"))
+    return bits, stored(table, "index-directory")
+
+
+def build_index(texts: DataFrame, capacity: int | None = None, most_copies: int | None = None) -> DataFrame:
+    """The stored index over ``doc_id, key, body``: a row for each document with its bucket and its group.
+
+    Columns: ``bucket, key, doc_id, keep_id`` (largest doc_id with the same
+    bytes), ``group_size, text_sha256``. ``capacity`` is the number of distinct
+    keys that a bucket can hold, and keys of more than ``most_copies`` rows are
+    merged before they reach their owner. By default both follow from the
+    number of rows and of shuffle partitions.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", normalised().alias("body"))
-    entries = stored(
-        texts.select("doc_id", F.xxhash64("body").alias("key"), F.sha2(F.encode("body", "UTF-8"), 256).alias("text_sha256")),
-        "index-entries",
+    digest = F.sha2(F.encode("body", "UTF-8"), 256).alias("text_sha256")
+    entries = stored(texts.select("doc_id", "key", digest), "index-entries")
+    keys = stored(entries.groupBy("key").agg(F.count("*").alias("copies")), "index-keys")
+    distinct, rows = keys.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits, slots = directory(keys, capacity or max(LEAST_CAPACITY, distinct // (BUCKETS_PER_TASK * tasks)))
+    slots = F.broadcast(slots)
+    # At most tasks / COMMON_PART keys have that many copies.
+    common = F.broadcast(keys.where(F.col("copies") > (most_copies or max(1, int(rows / tasks * COMMON_PART)))).select("key"))
+
+    same = Window.partitionBy("bucket", "key", "body")
+    owned = (
+        texts.join(common, "key", "left_anti")
+        .withColumn("slot", slot_of(bits))
+        .join(slots, "slot")
+        .repartition("bucket")
+        .select("bucket", "key", "doc_id", F.max("doc_id").over(same).alias("keep_id"), F.count("*").over(same).alias("group_size"), digest)
     )
-    slot = F.shiftrightunsigned("key", 64 - MOST_BITS).cast("int")
-    keys = entries.select("key").distinct().groupBy(slot.alias("slot")).count()
-    counts = {r["slot"]: r["count"] for r in keys.collect()}
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = directory(counts, max(1, sum(counts.values()) // (buckets_per_task * tasks)))
-
-    chains = texts.groupBy(F.xxhash64("body").alias("key"), "body").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    merged = (
+        texts.join(common, "key", "left_semi")
+        .groupBy("key", "body")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .select("key", digest, "keep_id", "group_size")
     )
-    owned = chains.select(
-        F.element_at(F.expr(f"array({', '.join(map(str, found))})"), slot + 1).alias("bucket"),
-        "key",
-        F.sha2(F.encode("body", "UTF-8"), 256).alias("text_sha256"),
-        "keep_id",
-        "group_size",
+    copies = (
+        entries.join(F.broadcast(merged), ["key", "text_sha256"])
+        .withColumn("slot", slot_of(bits))
+        .join(slots, "slot")
+        .select(owned.columns)
     )
-    return entries, stored(owned.repartition("bucket").sortWithinPartitions("bucket", "key"), "index-buckets")
+    return stored(owned.unionByName(copies), "index-buckets")
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
@@ -87,15 +113,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     equal to each other. An empty table gives an empty result; columns
     other than ``doc_id`` and ``text`` are ignored.
     """
-    entries, chains = build_index(docs)
-    copied = chains.where("group_size > 1").select("key", "text_sha256", "keep_id", "group_size")
-    return entries.join(copied, ["key", "text_sha256"], "left").select(
-        "doc_id",
-        F.coalesce("keep_id", "doc_id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"),
-        "text_sha256",
-    )
+    kept = (F.col("keep_id") == F.col("doc_id")).alias("kept")
+    return build_index(keyed(docs)).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

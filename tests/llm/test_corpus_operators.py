@@ -62,9 +62,31 @@ def test_exact_groups(docs, texts, empty):
     assert exact_dedup.exact_groups(empty).count() == 0
 
 
-def test_directory_splits_only_overfull_buckets():
-    assert exact_dedup.directory({0: 5, 1: 5, 6: 1}, 6, most_bits=3) == [0, 1, 2, 2, 4, 4, 4, 4]
-    assert exact_dedup.directory({}, 1, most_bits=2) == [0] * 4
+def test_directory_splits_only_overfull_buckets(spark):
+    # Made-up keys: five begin with the bits 000, five with 001, one with 110.
+    keys = [(lead << 61) + n for lead, held in ((0, 5), (1, 5), (6, 1)) for n in range(held)]
+    table = spark.createDataFrame([(k - (1 << 64) if k >> 63 else k,) for k in keys], "key long")
+    bits, slots = exact_dedup.directory(table, 6)
+    buckets = {r["slot"] >> (bits - 3): r["bucket"] >> (bits - 3) for r in slots.collect()}
+    assert buckets == {0: 0, 1: 1, 6: 4}
+    assert exact_dedup.directory(table.limit(0), 6)[1].count() == 0
+
+
+def test_directory_doubles_while_a_slot_is_overfull(spark):
+    table = spark.createDataFrame([(n << 52,) for n in range(8)], "key long")
+    bits, slots = exact_dedup.directory(table, 2)
+    assert bits == 11 and slots.groupBy("bucket").count().count() == 4
+
+
+@pytest.mark.parametrize("most_copies", [1, 3, 10**9])
+def test_colliding_keys_are_told_apart_by_their_bytes(docs, texts, most_copies):
+    crowded = exact_dedup.keyed(docs).withColumn("key", F.shiftleft(F.length("body").cast("long") % 4, 61))
+    index = exact_dedup.build_index(crowded, capacity=1, most_copies=most_copies)
+    groups = defaultdict(list)
+    for k, t in texts.items():
+        groups[lower(t)].append(k)
+    assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in index.collect()} == {(k, max(g), len(g)) for g in groups.values() for k in g}
+    assert index.select("bucket", "key").distinct().count() == index.select("bucket").distinct().count() == 4
 
 
 def test_simhash_groups(docs, texts, empty):
