@@ -2,5 +2,5 @@
 
 ``catalog`` reads statuses from the catalog's JSON detail; ``ids`` computes
 stable hash ids of keys; ``parsing`` splits and types raw CSV lines;
-``sizing`` broadcasts a join side only after checking its row count.
+``sizing`` decides by row counts about broadcasts and numbers of tasks.
 """

@@ -2,9 +2,10 @@
 
 For every table and fill: rows, distinct keys, exact repeats (rows minus
 distinct whole rows) and conflicting keys (keys whose rows are not all equal,
-nulls equal to nulls).  Three keyed aggregates: whole rows (a partial
-aggregate collapses exact repeats before the shuffle, so a hot key cannot
-overload one task), then keys, then fills.
+nulls equal to nulls).  Rows are first dealt by their values and the split they
+come from, where exact repeats collapse, so a hot key cannot overload one task;
+then by key.  Both times the number of tasks follows the number of rows, so no
+task holds more keys when a table grows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sizing import tasks_for
+
 # Primary keys of the fact tables (the snapshot id leads every key).
 TABLE_KEYS = {
     "humans": ("fill_id", "qid"),
@@ -23,8 +26,14 @@ TABLE_KEYS = {
 
 
 def duplicate_keys(table: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
-    whole = table.groupBy(*table.columns).agg(F.count("*").alias("_n"))
-    per_key = whole.groupBy(*key).agg(F.sum("_n").alias("_rows"), F.count("*").alias("_variants"))
+    columns, tasks = table.columns, tasks_for(table)
+    dealt = table.withColumn("_split", F.spark_partition_id()).repartition(tasks, *columns, "_split")
+    per_split = dealt.groupBy(*columns, "_split").agg(F.count("*").alias("_n"))
+    whole = per_split.repartition(tasks, *key).groupBy(*columns).agg(F.sum("_n").alias("_rows"))
+    if set(columns) == set(key):
+        per_key = whole.withColumn("_variants", F.lit(1))
+    else:
+        per_key = whole.groupBy(*key).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_variants"))
     per_fill = per_key.groupBy("fill_id").agg(
         F.sum("_rows").alias("rows"),
         F.count("*").alias("distinct_keys"),
