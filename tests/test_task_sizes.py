@@ -1,11 +1,13 @@
 """Jobs that aggregate or sort a table's rows deal them over more tasks as the table grows."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from repcube.functions import sizing
 from repcube.operators.audit import duplicate_keys
+from repcube.sources import drops as D
 
 
 @pytest.fixture()
@@ -27,3 +29,16 @@ def test_duplicate_keys_hold_a_bounded_share_of_rows_per_task(spark, small_tasks
     assert [tuple(r) for r in found.collect()] == [("humans", 3, 1000, 990, 8, 2)]
     keyed = duplicate_keys(table.drop("gender"), "pairs", ("fill_id", "qid"))
     assert [tuple(r) for r in keyed.collect()] == [("pairs", 3, 1000, 990, 10, 0)]
+
+
+def test_lines_of_a_drop_are_parsed_in_bounded_shares(spark, small_tasks):
+    # Lines made up for this test.
+    lines = [("csv/20210301/human.csv", n, f"{n},1,1900,2\r") for n in range(500)]
+    lines += [("csv/20210301/label.csv", n, f'{n},"a\\"{n}"') for n in range(499)] + [("csv/20210301/label.csv", 500, "x,y")]
+    table = spark.createDataFrame(lines, "path string, line_no bigint, line string")
+    parsed = D.parse_drop(table, D.Drop("20210301", dt.date(2021, 3, 1)))
+    assert dealt_over(parsed) == {20}
+    rows = {(r.file, r.line_no): r for r in parsed.collect()}
+    person, label, bad = rows["human.csv", 7], rows["label.csv", 7], rows["label.csv", 500]
+    assert (person.id, person.gender, person.year_of_birth, person.sitelink_count, person.reason) == (7, 1, 1900, 2, None)
+    assert (label.id, label.value, label.reason, bad.reason, len(rows)) == (7, 'a"7', None, "bad_id", 1000)
