@@ -7,6 +7,7 @@ import pytest
 
 from repcube.functions import sizing
 from repcube.operators.audit import duplicate_keys
+from repcube.operators.hierarchy import merge_masks, rollup_one_level
 from repcube.sources import drops as D
 
 
@@ -42,3 +43,27 @@ def test_lines_of_a_drop_are_parsed_in_bounded_shares(spark, small_tasks):
     person, label, bad = rows["human.csv", 7], rows["label.csv", 7], rows["label.csv", 500]
     assert (person.id, person.gender, person.year_of_birth, person.sitelink_count, person.reason) == (7, 1, 1900, 2, None)
     assert (label.id, label.value, label.reason, bad.reason, len(rows)) == (7, 'a"7', None, "bad_id", 1000)
+
+
+def test_people_of_streamed_lines_are_found_in_bounded_shares(spark, small_tasks):
+    good = spark.range(1000).selectExpr("date'2021-03-01' drop_date", "id % 500 qid", "id line_no", "id gender")
+    people = D.first_line_per_key(good, ["drop_date", "qid"], ["gender"])
+    assert dealt_over(people) == {20}
+    assert sorted(r.gender for r in people.collect()) == list(range(500))
+
+
+def test_occupation_roll_up_holds_a_bounded_share_of_people_per_task(spark, small_tasks):
+    direct = spark.range(500).selectExpr("3 fill_id", "id human_id", "1L occupation")
+    edges = spark.createDataFrame([(3, 1, 2)], "fill_id int, occupation bigint, parent bigint")
+    rolled = rollup_one_level(direct, edges)
+    assert dealt_over(rolled) == {20}
+    assert {(r.occupation, r.superclass) for r in rolled.collect()} == {(1, 1), (2, 2)} and rolled.count() == 1000
+
+
+def test_masks_are_merged_in_bounded_shares_of_people(spark, small_tasks):
+    stored = spark.range(1000).selectExpr("cast(id % 2 as int) fill_id", "id human_id", "1L occupation", "1S superclass")
+    new = spark.createDataFrame([(1, 1, 1, 3), (1, 1, 2, 2)], "fill_id int, human_id bigint, occupation bigint, superclass smallint")
+    merged = merge_masks(stored, new, 1)
+    assert dealt_over(merged) == {20}
+    assert merged.count() == 1001
+    assert sorted((r.occupation, r.superclass) for r in merged.where("human_id = 1").collect()) == [(1, 3), (2, 2)]
