@@ -8,6 +8,7 @@ import pytest
 from repcube.functions import sizing
 from repcube.operators.audit import duplicate_keys
 from repcube.operators.hierarchy import merge_masks, rollup_one_level
+from repcube.plans.hierarchy import occupation_rollup_job
 from repcube.sources import drops as D
 
 
@@ -67,3 +68,16 @@ def test_masks_are_merged_in_bounded_shares_of_people(spark, small_tasks):
     assert dealt_over(merged) == {20}
     assert merged.count() == 1001
     assert sorted((r.occupation, r.superclass) for r in merged.where("human_id = 1").collect()) == [(1, 3), (2, 2)]
+
+
+def test_stored_roll_up_is_written_in_bounded_shares(spark, small_tasks, scratch):
+    tables = {
+        "fills": spark.sql("select 3 fill_id, date'2021-01-01' fill_date, 1Y fill_type, '{\"active\": true}' detail"),
+        "human_occupation": spark.range(500).selectExpr("3 fill_id", "id human_id", "1L occupation", "1S superclass"),
+        "occupation_parent": spark.sql("select 3 fill_id, 1L occupation, 2L parent"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    stored = occupation_rollup_job(spark, scratch)
+    assert stored.count() == 1000
+    assert len(stored.inputFiles()) == 20
