@@ -70,6 +70,14 @@ def test_a_load_without_bad_lines_clears_the_quarantine(spark, scratch):
         assert Store(spark, f"{scratch}/store").read("quarantine").where("fill_id = 99").count() == bad
 
 
+def test_a_load_keeps_the_text_of_bad_lines_only(spark, root, scratch):
+    received = orchestrate.load_drops_by_date(spark, root, store_root=scratch)
+    staged = Store(spark, scratch).read("drop_parsed")
+    assert staged.where("reason is null and line is not null").isEmpty()
+    bad = received.agg(F.sum("bad_lines")).first()[0]
+    assert Store(spark, scratch).read("quarantine").where("line is not null").count() == bad > 0
+
+
 def test_an_audit_counts_what_the_store_holds(spark, root, scratch):
     metrics_run.snapshot_metrics_run(spark, root, scratch)
     columns = ["properties", "cells", "distinct_keys", "long_rows"]

@@ -19,6 +19,15 @@ def test_replace_touches_only_written_partitions(spark, scratch):
     assert rows(store.read("cells")) == [(1, "a", 1), (2, "c", 3)]
 
 
+def test_a_replaced_fill_leaves_the_others(spark, scratch):
+    store = Store(spark, scratch)
+    for fill, key in ((1, "a"), (2, "b"), (2, "c")):
+        store.replace_fill(spark.createDataFrame([(fill, key, 1)], SCHEMA), "cells", fill)
+    assert rows(store.read("cells")) == [(1, "a", 1), (2, "c", 1)]
+    store.replace_fill(spark.createDataFrame([], SCHEMA), "cells", 2)
+    assert rows(store.read("cells")) == [(1, "a", 1)]
+
+
 def test_append_and_empty_reads(spark, scratch):
     store = Store(spark, scratch)
     like = spark.createDataFrame([(1, "a", 1)], SCHEMA)
