@@ -7,9 +7,11 @@ import pytest
 
 from repcube.functions import sizing
 from repcube.operators.audit import duplicate_keys
+from repcube.operators.dimensions import dimension_sets
 from repcube.operators.hierarchy import merge_masks, rollup_one_level
 from repcube.plans.hierarchy import occupation_rollup_job
 from repcube.sources import drops as D
+from repcube.sources.tables import KnowledgeBase
 
 
 @pytest.fixture()
@@ -81,3 +83,10 @@ def test_stored_roll_up_is_written_in_bounded_shares(spark, small_tasks, scratch
     stored = occupation_rollup_job(spark, scratch)
     assert stored.count() == 1000
     assert len(stored.inputFiles()) == 20
+
+
+def test_value_sets_are_built_once_a_persons_rows_are_together(spark, data_dir):
+    plan = dimension_sets(KnowledgeBase(spark, f"{data_dir}/sf0.001"), [6], [0, 27])._jdf.queryExecution().executedPlan().toString()
+    # The plan lists later steps first.
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("partial_collect_set") < plan.index("Exchange")
