@@ -36,14 +36,14 @@ def occupation_rollup_job(
 ) -> DataFrame:
     """Replace a fill's occupation bridge in the store by its roll-up; returns the stored rows.
 
-    Only the fill's partition is replaced (dynamic partition overwrite); the
+    Only the fill's partition is replaced; the
     roll-up already holds one row per (person, occupation), so the merge on
     that key is the replacement itself.
     """
     store = Store(spark, store_root or work_folder(spark, "occupation-rollup"))
     rolled = occupation_rollup(spark, root, fill_id)
     fid = _fill(KnowledgeBase(spark, root), fill_id)
-    store.replace_partitions(rolled, "human_occupation", ["fill_id"], [(fid,)])
+    store.replace_fill(rolled, "human_occupation", fid)
     return store.read("human_occupation").where(F.col("fill_id") == fid).select(
         "fill_id", "human_id", "occupation", "superclass"
     )
