@@ -64,7 +64,7 @@ def counts(kb: KnowledgeBase, store: Store, fill_id: int) -> DataFrame:
     if not store.exists(COUNTS) or store.read(COUNTS).where(mine).isEmpty():
         cells = bias_cells(dimension_sets(kb, [fill_id], SHIPPED.dimensions), SHIPPED.cuboids(), SHIPPED.populations)
         rows = cells.select("fill_id", *KEYS, "total", F.lit(0).cast("bigint").alias("before"))
-        store.replace_partitions(rows, COUNTS, ["fill_id"], [(fill_id,)])
+        store.replace_fill(rows, COUNTS, fill_id)
     return store.read(COUNTS).where(mine)
 
 
@@ -101,18 +101,14 @@ def recent_changes_run(spark: SparkSession, root: str, store_root: str | None =
     fill_id = register_pending(
         kb.table("fills"), store, drop.drop_date, RECENT_CHANGES, overwrite=False, taken=next_fill_id(kb.base) - 1, changes_of=base.fill_id
     )
-    own, fill = [(fill_id,)], F.lit(fill_id).cast("int").alias("fill_id")
     after = drop_sets(stage_drop(kb, store, drop, fill_id), drop, kb, fill_id)
     changes = person_changes(dimension_sets(kb, [base.fill_id], SHIPPED.dimensions), after)
-    store.replace_partitions(changes.select(fill, "*"), CHANGES, ["fill_id"], own)
+    store.replace_fill(changes, CHANGES, fill_id)
     mine = store.read(CHANGES).where(F.col("fill_id") == F.lit(fill_id))
     moved = moved_counts(counts(kb, store, base.fill_id), mine)
     # The new partition is written beside the one that is read.
-    moved = moved.select(fill, *KEYS, "total", "before")
-    folder = work_folder(spark, "moved-counts")
-    moved.write.parquet(folder)
-    moved = spark.read.parquet(folder)
-    store.replace_partitions(moved, COUNTS, ["fill_id"], own)
+    store.replace_fill(moved, COUNTS, fill_id)
+    moved = store.read(COUNTS).where(F.col("fill_id") == F.lit(fill_id))
     replaced = partitions(spark, [fill_id], cuboids)
     write_cells(store, moved.withColumn("total", published("total")).where("total > 0"), replaced)
     flags = dimension_flags(kb, [fill_id], SHIPPED.dimensions)

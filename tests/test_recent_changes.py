@@ -87,3 +87,12 @@ def test_thresholds_hide_what_changes_lift(spark):
     rows = [(1, [0, 27], 1, ["a", "30"], 5, 4), (1, [0, 27], 1, ["b", "30"], 3, 4), (1, [0], 1, ["a"], 1, 0)]
     moved = spark.createDataFrame(rows, schema).select(recent_changes.published("before"), recent_changes.published("total"))
     assert [tuple(r) for r in moved.collect()] == [(0, 5), (0, 0), (0, 1)]
+
+
+def test_the_effect_is_read_from_the_stored_counts(spark, tables):
+    root, folder = tables
+    recent_changes.recent_changes_run(spark, root, folder)
+    deliver(spark, Store(spark, folder), "20210301", FIRST)
+    effect = recent_changes.recent_changes_run(spark, root, folder)
+    assert effect.count() > 0
+    assert all(f"{folder}/{recent_changes.COUNTS}.parquet/" in f for f in effect.inputFiles())
